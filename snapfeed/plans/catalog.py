@@ -32,7 +32,8 @@ def select_tables(publications: DataFrame, columns: DataFrame,
 def unresolved_tables(publications: DataFrame, columns: DataFrame) -> DataFrame:
     """Publication entries naming a table the catalog does not hold."""
     known = columns.select(*TABLE).distinct()
-    return publications.select("pubname", *TABLE).join(known, TABLE, "left_anti")
+    return (publications.join(known, TABLE, "left_anti")
+            .select("pubname", *TABLE))
 
 
 def select_keys(indexes: DataFrame, columns: DataFrame) -> DataFrame:
