@@ -177,6 +177,19 @@ def run_backfill(spark: SparkSession, root: str, out: str,
     return records
 
 
+def resume_backfill(spark: SparkSession, root: str, out: str,
+                    options: BackfillOptions = BackfillOptions()) -> list[dict]:
+    """Finish a stopped run in ``out``: keep finished tables, redo the others.
+
+    Output of finished tables is not rewritten; a table that was stopped part
+    way left nothing visible (its staging folder is never read), so redoing it
+    replaces its partial output instead of adding to it.
+    """
+    if not folder.exists(spark, out):
+        raise FileNotFoundError(f"no backfill output at {out}")
+    return run_backfill(spark, root, out, options)
+
+
 def single_table_plans(export: SnapshotExport, schema_name: str, table_name: str
                        ) -> list[TablePlan]:
     plans = collect_plans(plan_for_table(export, schema_name, table_name), export.columns())

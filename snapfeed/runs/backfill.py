@@ -58,6 +58,26 @@ def publish_events_folder(spark: SparkSession, root: str) -> DataFrame:
     return folder.read_lines(spark, B.events_dir(out))
 
 
+def publish_events_bus(spark: SparkSession, root: str, bus_folder: str | None = None,
+                       max_batch_bytes: int = MAX_BATCH_BYTES, retries: int = 8,
+                       options: B.BackfillOptions = B.BackfillOptions()) -> DataFrame:
+    """Send every backfill event as one message in size-bounded batches; delivery report.
+
+    The bus here is a folder producer (one file per batch) under the session's
+    checkpoint root; pass another producer to ``snapfeed.sinks.bus.publish``
+    for a real bus.
+    """
+    from snapfeed.sinks.bus import FolderProducer, publish
+
+    out = run(spark, root, options)
+    target = bus_folder or scratch_path(spark, "bus")
+    report = publish(folder.read_lines(spark, B.events_dir(out)),
+                     lambda: FolderProducer(target), max_batch_bytes, retries=retries)
+    final = scratch_path(spark, "bus-report")
+    folder.write_table(report, final)
+    return spark.read.parquet(final)
+
+
 def oversized_events(spark: SparkSession, root: str, max_batch_bytes: int = MAX_BATCH_BYTES,
                      options: B.BackfillOptions = B.BackfillOptions()) -> DataFrame:
     """Events larger than the bus's largest batch, which would fail their table mid-send."""

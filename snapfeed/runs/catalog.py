@@ -34,6 +34,16 @@ def profile_table_columns(spark: SparkSession, root: str) -> DataFrame:
     return C.profile_columns(cols, C.select_keys(export.indexes(), cols))
 
 
+def read_snapshot_jdbc(spark: SparkSession, root: str, num_partitions: int = 64,
+                       fetchsize: int = 10_000) -> DataFrame:
+    """Per catalogued table, the parallel JDBC read of its snapshots: query and split."""
+    from snapfeed.sources.jdbc import read_plans
+
+    export = open_export(spark, root)
+    cols = export.columns()
+    return read_plans(cols, C.select_keys(export.indexes(), cols), num_partitions, fetchsize)
+
+
 def plan_table_diffs(spark: SparkSession, root: str,
                      publications=C.DEFAULT_PUBLICATIONS) -> DataFrame:
     """Key, diff kind and compared columns of each selected table."""
