@@ -29,8 +29,13 @@ TS_TEXT_RE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(?:\.(\d+))?(?:Z|[+-]\
 
 
 def floor_div(c: Column, n: int) -> Column:
-    """Exact floor division of an integer column (rounds toward minus infinity)."""
-    return F.floor(c.cast("decimal(38,0)") / F.lit(n)).cast("long")
+    """Exact floor division of an integer column (rounds toward minus infinity).
+
+    Subtracting the non-negative remainder first leaves an exact multiple of
+    ``n``, so integral division has nothing to round.
+    """
+    c = c.cast("long")
+    return F.call_function("div", c - F.pmod(c, F.lit(n)), F.lit(n))
 
 
 def keep_raw(encoded: Column, raw: Column) -> Column:

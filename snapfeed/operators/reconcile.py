@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapfeed.functions.encode import floor_div
 from snapfeed.names import qcol
 from snapfeed.operators.compare import comparable, comparable_struct, differs, needs_conversion
 from snapfeed.operators.diff import (
@@ -140,7 +141,7 @@ def bucket_compare(old: DataFrame, new: DataFrame, key: str, bucket_width: int,
     b, a = F.col("before"), F.col("after")
     changed = b.isNull() | a.isNull() | differs(b, a, fields, source_types)
     k = F.coalesce(a.getField(key), b.getField(key))
-    return (j.select(F.floor(k / F.lit(bucket_width)).cast("long").alias("bucket"),
+    return (j.select(floor_div(k, bucket_width).alias("bucket"),
                      b.isNotNull().alias("__o"), a.isNotNull().alias("__n"), changed.alias("__c"))
             .groupBy("bucket")
             .agg(F.count_if("__o").alias("old_rows"), F.count_if("__n").alias("new_rows"),
@@ -195,9 +196,9 @@ def bisection_diff(old: DataFrame, new: DataFrame, key: str,
             rounds += 1
 
             def ranges(fp: DataFrame) -> DataFrame:
-                cand = (fp.withColumn("parent", F.floor((F.col("__key") - lo) / parent_width).cast("long"))
+                cand = (fp.withColumn("parent", floor_div(F.col("__key") - lo, parent_width))
                         .join(frontier.withColumnRenamed("rid", "parent"), "parent", "left_semi"))
-                return (cand.withColumn("rid", F.floor((F.col("__key") - lo) / width).cast("long"))
+                return (cand.withColumn("rid", floor_div(F.col("__key") - lo, width))
                         .groupBy("rid").agg(F.count(F.lit(1)).alias("n"),
                                             F.bit_xor("h1").alias("x1"), F.bit_xor("h2").alias("x2")))
 
@@ -213,7 +214,7 @@ def bisection_diff(old: DataFrame, new: DataFrame, key: str,
         nulls = df.where(k.isNull())
         if frontier is None:
             return nulls
-        rid = F.floor((k - lo) / width).cast("long")
+        rid = floor_div(k - lo, width)
         inside = (df.where(k.isNotNull()).withColumn("__rid", rid)
                   .join(frontier.withColumnRenamed("rid", "__rid"), "__rid", "left_semi")
                   .drop("__rid"))

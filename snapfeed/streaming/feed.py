@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from snapfeed.functions.encode import floor_div
 from snapfeed.operators import feed as FD
 from snapfeed.sinks import folder
 
@@ -129,7 +130,7 @@ def current_accounts(snapshot: DataFrame, out: str) -> DataFrame:
 def window_counts(stream: DataFrame) -> DataFrame:
     """Running count of usable events per ten-minute event-time window and op."""
     ev = FD.usable_events(stream)
-    start = F.timestamp_millis((F.floor(F.col("ts_ms") / WINDOW_MS) * WINDOW_MS).cast("long"))
+    start = F.timestamp_millis(floor_div(F.col("ts_ms"), WINDOW_MS) * WINDOW_MS)
     return ev.select(start.alias("window_start"), "op").groupBy("window_start", "op").agg(
         F.count(F.lit(1)).alias("events"))
 

@@ -52,6 +52,8 @@ CASES = [
     (lambda c: E.observed_epoch(c)[1], "2025-08-22T14:00:00.1234", "string", "us"),
     (E.instant_text, dt.datetime(2025, 8, 22, 14, 0, tzinfo=dt.timezone.utc), "timestamp", "2025-08-22T14:00:00Z"),
     (E.instant_text, dt.datetime(2025, 8, 22, 14, 0, 0, 120000, tzinfo=dt.timezone.utc), "timestamp", "2025-08-22T14:00:00.120000Z"),
+    (E.instant_text, dt.datetime(2026, 4, 30, 23, 59, 59, 999999, tzinfo=dt.timezone.utc), "timestamp", "2026-04-30T23:59:59.999999Z"),
+    (E.instant_text, dt.datetime(1969, 12, 31, 23, 59, 59, 999999, tzinfo=dt.timezone.utc), "timestamp", "1969-12-31T23:59:59.999999Z"),
     (E.exact_text, Decimal("12.50"), "decimal(10,2)", "12.50"),
     (E.exact_text, Decimal("0.012300"), "decimal(9,6)", "0.012300"),
     (E.exact_text, Decimal("-0.50"), "decimal(14,2)", "-0.50"),
