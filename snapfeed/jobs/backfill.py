@@ -38,7 +38,7 @@ from snapfeed.functions.events import DEFAULT_INSTANT, EventSource, envelope, se
 from snapfeed.functions.images import encode_changes
 from snapfeed.operators.diff import diff_table
 from snapfeed.plans.catalog import (
-    DEFAULT_PUBLICATIONS, TablePlan, collect_plans, plan_for_table, plan_for_tables,
+    DEFAULT_PUBLICATIONS, TablePlan, plans_for_publications, plans_for_table,
 )
 from snapfeed.plans.validate import Validation, validate_pair
 from snapfeed.sinks import folder
@@ -153,7 +153,7 @@ def run_backfill(spark: SparkSession, root: str, out: str,
     t0 = time.monotonic()
     log.info("backfill run %s started at %s", run_id, started.isoformat())
     if plans is None:
-        plans = collect_plans(plan_for_tables(export, options.publications), export.columns())
+        plans = plans_for_publications(export, options.publications)
     done = read_records(spark, out)
     records, processed = [], 0
     for plan in plans:
@@ -192,7 +192,7 @@ def resume_backfill(spark: SparkSession, root: str, out: str,
 
 def single_table_plans(export: SnapshotExport, schema_name: str, table_name: str
                        ) -> list[TablePlan]:
-    plans = collect_plans(plan_for_table(export, schema_name, table_name), export.columns())
+    plans = plans_for_table(export, schema_name, table_name)
     if plans:
         return plans
     # Unknown to the catalog: planned as keyless with no columns, so it fails validation.

@@ -13,7 +13,7 @@ from snapfeed.functions.encode import floor_div
 from snapfeed.names import qcol
 from snapfeed.operators.compare import comparable, comparable_struct, differs, needs_conversion
 from snapfeed.operators.diff import (
-    _key_names, _keyed_side, _matched, any_null, diff_keyed, image, null_key_salt,
+    _key_names, _keyed_side, _matched, diff_keyed, image, null_key_salt,
     signed_counts, NEW_SIDE, OLD_SIDE,
 )
 from snapfeed.session import checkpoint_root

@@ -163,6 +163,32 @@ def collect_plans(plans: DataFrame, columns: DataFrame) -> list[TablePlan]:
     return out
 
 
+# Collected plans per export catalog. The catalog of an export does not change
+# while its files keep their modification stamps, so a plan is computed once.
+_PLAN_CACHE: dict[tuple, list[TablePlan]] = {}
+
+
+def cached_plans(export, key: tuple, compute) -> list[TablePlan]:
+    full_key = (export.catalog_signature(), key)
+    if full_key not in _PLAN_CACHE:
+        _PLAN_CACHE[full_key] = compute()
+    return [TablePlan(p.schema_name, p.table_name, list(p.key_columns), p.diff_kind,
+                      list(p.columns)) for p in _PLAN_CACHE[full_key]]
+
+
+def plans_for_publications(export, names=DEFAULT_PUBLICATIONS) -> list[TablePlan]:
+    """Collected plans of the tables of the named publications."""
+    return cached_plans(export, ("publications", tuple(names)),
+                        lambda: collect_plans(plan_for_tables(export, names), export.columns()))
+
+
+def plans_for_table(export, schema_name: str, table_name: str) -> list[TablePlan]:
+    """Collected plan of one named table (empty if the catalog does not hold it)."""
+    return cached_plans(export, ("table", schema_name, table_name),
+                        lambda: collect_plans(plan_for_table(export, schema_name, table_name),
+                                              export.columns()))
+
+
 def plan_for_tables(export, names=DEFAULT_PUBLICATIONS) -> DataFrame:
     """``plan_diffs`` for the tables of the named publications in an export."""
     cols = export.columns()

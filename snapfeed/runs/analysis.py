@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from snapfeed.operators import reconcile as R
 from snapfeed.operators.diff import diff_keyed, diff_keyless
-from snapfeed.plans.catalog import DEFAULT_PUBLICATIONS, collect_plans, plan_for_tables
-from snapfeed.plans.validate import validate_pair
+from snapfeed.plans.catalog import DEFAULT_PUBLICATIONS, plans_for_publications
+from snapfeed.runs.checks import readable_pairs
 from snapfeed.runs.common import ACCOUNTS, POSTINGS, load_table, open_export, source_types
 from snapfeed.session import scratch_path
 from snapfeed.sinks.folder import write_table
-from snapfeed.sources.pair import read_pair
 
 # Instant of the old snapshot, as a wall clock (journal times are wall clocks).
 OLD_SNAPSHOT_INSTANT = "2026-05-01 00:00:00"
@@ -85,12 +84,9 @@ def approx_changed_keys(spark: SparkSession, root: str,
                         publications=DEFAULT_PUBLICATIONS) -> DataFrame:
     """Per selected table, a cheap estimate of how many change rows the backfill will give."""
     export = open_export(spark, root)
-    plans = collect_plans(plan_for_tables(export, publications), export.columns())
+    plans = plans_for_publications(export, publications)
     parts = []
-    for p in plans:
-        if not validate_pair(export, p).ok:
-            continue
-        old, new = read_pair(export, p.schema_name, p.table_name, p.column_names)
+    for p, old, new in readable_pairs(export, plans):
         st = {c.name: c.source_type for c in p.columns}
         parts.append(R.estimated_changes(old, new, p.key_columns, p.diff_kind,
                                          p.compared_columns, st)

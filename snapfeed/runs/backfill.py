@@ -81,11 +81,11 @@ def publish_events_bus(spark: SparkSession, root: str, bus_folder: str | None =
 def oversized_events(spark: SparkSession, root: str, max_batch_bytes: int = MAX_BATCH_BYTES,
                      options: B.BackfillOptions = B.BackfillOptions()) -> DataFrame:
     """Events larger than the bus's largest batch, which would fail their table mid-send."""
-    from snapfeed.plans.catalog import collect_plans, plan_for_tables
+    from snapfeed.plans.catalog import plans_for_publications
     from snapfeed.plans.validate import validate_pair
 
     export = open_export(spark, root)
-    plans = collect_plans(plan_for_tables(export, options.publications), export.columns())
+    plans = plans_for_publications(export, options.publications)
     parts = [B.table_events(export, p, options) for p in plans if validate_pair(export, p).ok]
     if not parts:
         return spark.createDataFrame(

@@ -10,11 +10,11 @@ from pyspark.sql import types as T
 
 from snapfeed.operators.diff import any_null, diff_table
 from snapfeed.operators.reconcile import replay_check
-from snapfeed.plans.catalog import DEFAULT_PUBLICATIONS, collect_plans, plan_for_tables
+from snapfeed.plans.catalog import DEFAULT_PUBLICATIONS, plans_for_publications
 from snapfeed.plans.validate import duplicate_keys, validate_pair, validation_row
 from snapfeed.runs.common import open_export
 from snapfeed.sources.export import NEW, OLD
-from snapfeed.sources.pair import read_pair
+from snapfeed.sources.pair import PairError, read_pair
 
 VALIDATION_SCHEMA = T.StructType([
     T.StructField("schema_name", T.StringType()), T.StructField("table_name", T.StringType()),
@@ -28,7 +28,21 @@ VALIDATION_SCHEMA = T.StructType([
 
 def _plans(spark, root, publications=DEFAULT_PUBLICATIONS):
     export = open_export(spark, root)
-    return export, collect_plans(plan_for_tables(export, publications), export.columns())
+    return export, plans_for_publications(export, publications)
+
+
+def readable_pairs(export, plans):
+    """(plan, old, new) for every planned table whose two sides can be read.
+
+    Tables with a missing side or columns the old side lacks cannot be
+    diffed and are left out; repeated keys do not stop a diff here.
+    """
+    for p in plans:
+        try:
+            old, new = read_pair(export, p.schema_name, p.table_name, p.column_names)
+        except PairError:
+            continue
+        yield p, old, new
 
 
 def _union(parts: list[DataFrame], empty_schema: str, spark: SparkSession) -> DataFrame:
@@ -48,10 +62,7 @@ def diff_table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Change rows per selected table and operation, after each table's own diff."""
     export, plans = _plans(spark, root)
     parts = []
-    for p in plans:
-        if not validate_pair(export, p).ok:
-            continue
-        old, new = read_pair(export, p.schema_name, p.table_name, p.column_names)
+    for p, old, new in readable_pairs(export, plans):
         st = {c.name: c.source_type for c in p.columns}
         changes = diff_table(old, new, p.key_columns, p.diff_kind, p.compared_columns, st)
         parts.append(changes.groupBy("op").agg(F.count(F.lit(1)).alias("changes"))
@@ -68,6 +79,8 @@ def null_key_rows(spark: SparkSession, root: str) -> DataFrame:
         if not p.key_columns:
             continue
         for side in (OLD, NEW):
+            if not export.has_side(p.schema_name, p.table_name, side):
+                continue
             df = export.side(p.schema_name, p.table_name, side)
             parts.append(df.agg(F.count_if(any_null(p.key_columns)).alias("rows"))
                          .select(F.lit(p.schema_name).alias("schema_name"),
@@ -84,6 +97,8 @@ def duplicate_key_report(spark: SparkSession, root: str) -> DataFrame:
         if not p.key_columns:
             continue
         for side in (OLD, NEW):
+            if not export.has_side(p.schema_name, p.table_name, side):
+                continue
             df = export.side(p.schema_name, p.table_name, side)
             parts.append(duplicate_keys(df, p.key_columns).select(
                 F.lit(p.schema_name).alias("schema_name"), F.lit(p.table_name).alias("table_name"),
@@ -96,10 +111,7 @@ def replay_verification(spark: SparkSession, root: str) -> DataFrame:
     """Per selected table: does old minus before images plus after images give new?"""
     export, plans = _plans(spark, root)
     parts = []
-    for p in plans:
-        if not validate_pair(export, p).ok:
-            continue
-        old, new = read_pair(export, p.schema_name, p.table_name, p.column_names)
+    for p, old, new in readable_pairs(export, plans):
         st = {c.name: c.source_type for c in p.columns}
         changes = diff_table(old, new, p.key_columns, p.diff_kind, p.compared_columns, st)
         parts.append(replay_check(old, new, changes, st).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapfeed.plans.catalog import TablePlan, collect_plans, plan_for_table
+from snapfeed.plans.catalog import TablePlan, plans_for_table
 from snapfeed.sources.export import SnapshotExport
 from snapfeed.sources.pair import read_pair
 
@@ -19,7 +19,7 @@ def open_export(spark: SparkSession, root: str) -> SnapshotExport:
 
 
 def table_plan(export: SnapshotExport, schema_name: str, table_name: str) -> TablePlan:
-    plans = collect_plans(plan_for_table(export, schema_name, table_name), export.columns())
+    plans = plans_for_table(export, schema_name, table_name)
     if not plans:
         raise KeyError(f"{schema_name}.{table_name} is not in the catalog")
     return plans[0]

@@ -67,6 +67,21 @@ class SnapshotExport:
         # Rows equal in index_id are copies of one index.
         return self._meta("meta_indexes").dropDuplicates(["index_id"])
 
+    def catalog_signature(self) -> tuple:
+        """Modification stamps of the catalog files; changes whenever the catalog does."""
+        jvm = self.spark._jvm
+        conf = self.spark._jsc.hadoopConfiguration()
+        out = [self.root.rstrip("/")]
+        for name in ("meta_publications", "meta_columns", "meta_indexes"):
+            p = jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/{name}.parquet")
+            fs = p.getFileSystem(conf)
+            if not fs.exists(p):
+                out.append((name, None))
+                continue
+            st = fs.getFileStatus(p)
+            out.append((name, st.getModificationTime(), st.getLen()))
+        return tuple(out)
+
     def tables(self) -> DataFrame:
         """Every table the catalog describes (it has at least one column)."""
         return self.columns().select("schema_name", "table_name").distinct()

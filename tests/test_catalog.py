@@ -1,5 +1,3 @@
-from pyspark.sql import functions as F
-
 from snapfeed.plans import catalog as C
 
 IDX = ("schema_name string, table_name string, index_id long, key_columns array<string>, "
