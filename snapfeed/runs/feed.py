@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snapfeed.operators import feed as FD
 from snapfeed.runs.common import ACCOUNTS, open_export
@@ -13,9 +12,8 @@ from snapfeed.sinks.folder import write_table
 
 def parse_json_images(spark: SparkSession, root: str) -> DataFrame:
     """Every feed message with its parsed pieces; malformed bodies give NULLs."""
-    feed = FD.parsed(open_export(spark, root).feed())
-    cols = FD.event_columns(F.col("__v"))
-    return feed.select("partition_id", "seq_no", *[c.alias(n) for n, c in cols.items()])
+    return FD.extracted(open_export(spark, root).feed()).select(
+        "partition_id", "seq_no", "valid", "op", "ts_ms", "before_account_id", "after_account_id")
 
 
 def dedupe_feed_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -75,8 +75,7 @@ def start_quarantine(stream: DataFrame, out: str, checkpoint: str,
     staging = f"{out.rstrip('/')}/_staging"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        classified = FD.parsed(batch).withColumn("reason", FD.quarantine_reason(F.col("__v")))
-        classified = classified.drop("__v").persist()
+        classified = FD.extracted(batch).persist()
         try:
             commit_batch(classified.where(F.col("reason").isNotNull())
                          .select("seq_no", "partition_id", "enqueued_at", "body", "reason"),
