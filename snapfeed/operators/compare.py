@@ -65,22 +65,44 @@ def comparable_struct(image: Column, fields: list[T.StructField],
                       for f in fields])
 
 
+def value_differs(b: Column, a: Column, dtype: T.DataType, source_type: str | None = None
+                  ) -> Column:
+    """True when two values differ; comparable forms are built only when raw values differ."""
+    raw_differs = ~b.eqNullSafe(a) if not isinstance(dtype, (T.MapType, T.VariantType)) \
+        else F.lit(True)
+    if not needs_conversion(dtype, source_type):
+        return raw_differs
+    # Identical raw values are equal; only differing ones are parsed or sorted.
+    return raw_differs & ~comparable(b, dtype, source_type).eqNullSafe(
+        comparable(a, dtype, source_type))
+
+
 def differs(before: Column, after: Column, fields: list[T.StructField],
             source_types: dict[str, str] | None = None) -> Column:
     """True when any of ``fields`` differs between two row images."""
     if not fields:
         return F.lit(False)
-    return ~comparable_struct(before, fields, source_types).eqNullSafe(
-        comparable_struct(after, fields, source_types))
+    st = source_types or {}
+    plain = [f for f in fields if not needs_conversion(f.dataType, st.get(f.name))]
+    special = [f for f in fields if needs_conversion(f.dataType, st.get(f.name))]
+    out = None
+    if plain:
+        # One null-safe struct comparison covers every plain column.
+        out = ~F.struct(*[before.getField(f.name).alias(f.name) for f in plain]).eqNullSafe(
+            F.struct(*[after.getField(f.name).alias(f.name) for f in plain]))
+    for f in special:
+        d = value_differs(before.getField(f.name), after.getField(f.name), f.dataType,
+                          st.get(f.name))
+        out = d if out is None else (out | d)
+    return out
 
 
 def differing_columns(before: Column, after: Column, fields: list[T.StructField],
                       source_types: dict[str, str] | None = None) -> Column:
     """Names of the differing ``fields``, in the order given."""
     st = source_types or {}
-    flags = [F.when(~comparable(before.getField(f.name), f.dataType, st.get(f.name)).eqNullSafe(
-        comparable(after.getField(f.name), f.dataType, st.get(f.name))), F.lit(f.name))
-        for f in fields]
+    flags = [F.when(value_differs(before.getField(f.name), after.getField(f.name), f.dataType,
+                                  st.get(f.name)), F.lit(f.name)) for f in fields]
     if not flags:
         return F.array().cast("array<string>")
     return F.filter(F.array(*flags), lambda x: x.isNotNull())

@@ -11,7 +11,9 @@ from pyspark.sql import types as T
 
 from snapfeed.functions.encode import floor_div
 from snapfeed.names import qcol
-from snapfeed.operators.compare import comparable, comparable_struct, differs, needs_conversion
+from snapfeed.operators.compare import (
+    comparable, comparable_struct, differs, needs_conversion, value_differs,
+)
 from snapfeed.operators.diff import (
     _key_names, _keyed_side, _matched, diff_keyed, image, null_key_salt,
     signed_counts, NEW_SIDE, OLD_SIDE,
@@ -300,8 +302,7 @@ def column_change_counts(old: DataFrame, new: DataFrame, keys: list[str],
     flags = []
     for i, c in enumerate(compare):
         f = new.schema[c]
-        diff = ~comparable(b.getField(c), f.dataType, st.get(c)).eqNullSafe(
-            comparable(a.getField(c), f.dataType, st.get(c)))
+        diff = value_differs(b.getField(c), a.getField(c), f.dataType, st.get(c))
         flags.append(F.count_if(diff).cast("long").alias(f"c{i}"))
     wide = _matched(old, new, keys).agg(*flags)
     stacked = wide.select(F.explode(F.array(*[
