@@ -42,27 +42,40 @@ class EventTooLarge(Exception):
 
 @dataclass
 class FolderProducer:
-    """A stand-in bus: every batch becomes one JSON-lines file in a shared folder."""
+    """A stand-in bus: every batch becomes one JSON-lines file in a shared folder.
+
+    Files are written through ``pyarrow.fs``, so the folder may be on any file
+    system the executors can reach (``file:``, ``hdfs://``, object stores), and
+    appear under their final name only when complete.
+    """
 
     folder: str
 
     def __post_init__(self):
         self._tag = uuid.uuid4().hex[:12]
         self._n = 0
-
-    def _path(self) -> str:
-        base = self.folder[len("file:"):] if self.folder.startswith("file:") else self.folder
-        os.makedirs(base, exist_ok=True)
-        return base
+        self._fs = None
+
+    def _target(self):
+        from pyarrow import fs as pafs
+        uri = self.folder
+        if uri.startswith("file:") and not uri.startswith("file://"):
+            uri = "file://" + uri[len("file:"):]
+        if "://" not in uri:
+            uri = "file://" + os.path.abspath(uri)
+        if self._fs is None:
+            self._fs, self._base = pafs.FileSystem.from_uri(uri)
+            self._fs.create_dir(self._base, recursive=True)
+        return self._fs, self._base
 
     def send(self, batch: list[bytes]) -> None:
-        base = self._path()
+        fs, base = self._target()
         self._n += 1
-        final = os.path.join(base, f"batch-{self._tag}-{self._n:06d}.jsonl")
-        tmp = os.path.join(base, f".{self._tag}-{self._n:06d}.tmp")
-        with open(tmp, "wb") as fh:
-            fh.write(b"\n".join(batch) + b"\n")
-        os.replace(tmp, final)
+        final = f"{base}/batch-{self._tag}-{self._n:06d}.jsonl"
+        tmp = f"{base}/.{self._tag}-{self._n:06d}.tmp"
+        with fs.open_output_stream(tmp) as out:
+            out.write(b"\n".join(batch) + b"\n")
+        fs.move(tmp, final)
 
     def close(self) -> None:
         pass
