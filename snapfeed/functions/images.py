@@ -33,9 +33,18 @@ JSON_TYPES = ("json", "jsonb")
 
 
 def encode_value(c: Column, dtype: T.DataType, source_type: str | None = None,
-                 precision: int | None = None, assume_tz: str = "UTC") -> Column:
+                 precision: int | None = None, assume_tz: str = "UTC",
+                 observed_units: bool = False) -> Column:
+    """Encode one value by its catalog type.
+
+    With ``observed_units``, timestamp text whose column declares no precision
+    gets its unit per value from the written fraction (1-3 digits: ms, else µs).
+    """
     st = (source_type or "").lower()
     text = isinstance(dtype, T.StringType)
+    if observed_units and st == "timestamp" and text and precision is None:
+        value, _ = E.observed_epoch(c, assume_tz)
+        return E.keep_raw(value, c)
     if st == "date" or (not st and isinstance(dtype, T.DateType)):
         return E.keep_raw(E.date_days(c, dtype), c) if text else E.date_days(c, dtype)
     if st == "time" and text:
@@ -61,14 +70,14 @@ def encode_value(c: Column, dtype: T.DataType, source_type: str | None = None,
 
 def encode_image(image: Column, fields: list[T.StructField],
                  types: dict[str, tuple[str, int | None]] | None = None,
-                 assume_tz: str = "UTC") -> Column:
+                 assume_tz: str = "UTC", observed_units: bool = False) -> Column:
     """Encode every field of a row image; a NULL image stays NULL."""
     types = types or {}
     encoded = []
     for f in fields:
         st, p = types.get(f.name, (None, None))
-        encoded.append(encode_value(image.getField(f.name), f.dataType, st, p, assume_tz)
-                       .alias(f.name))
+        encoded.append(encode_value(image.getField(f.name), f.dataType, st, p, assume_tz,
+                                    observed_units).alias(f.name))
     return F.when(image.isNotNull(), F.struct(*encoded))
 
 
@@ -83,12 +92,14 @@ def image_fields(changes: DataFrame) -> list[T.StructField]:
 
 def encode_changes(changes: DataFrame,
                    types: dict[str, tuple[str, int | None]] | None = None,
-                   assume_tz: str = "UTC") -> DataFrame:
+                   assume_tz: str = "UTC", observed_units: bool = False) -> DataFrame:
     """Encode both images of every change row in one projection."""
     fields = image_fields(changes)
-    return (changes
-            .withColumn("before", encode_image(F.col("before"), fields, types, assume_tz))
-            .withColumn("after", encode_image(F.col("after"), fields, types, assume_tz)))
+    others = [c for c in changes.columns if c not in ("before", "after")]
+    return changes.select(
+        *others,
+        encode_image(F.col("before"), fields, types, assume_tz, observed_units).alias("before"),
+        encode_image(F.col("after"), fields, types, assume_tz, observed_units).alias("after"))
 
 
 def images_json(changes: DataFrame,

@@ -18,7 +18,7 @@ other table is redone. Restarting a finished run changes nothing.
 One table's failure (missing side, drifted columns, repeated keys, a read
 error) is recorded as an 'error' outcome and does not stop the others. Every
 table is one Spark job that uses the whole cluster; change rows never pass
-through the driver, only per-table counts do.
+through the Spark driver, only per-table counts do.
 """
 
 from __future__ import annotations
@@ -61,6 +61,8 @@ class BackfillOptions:
     instant: str = DEFAULT_INSTANT
     source: EventSource = field(default_factory=EventSource)
     assume_tz: str = "UTC"
+    # Per-value units for timestamp text without a declared precision.
+    observed_units: bool = False
 
 
 def table_dir(plan_or_names) -> str:
@@ -85,7 +87,7 @@ def table_events(export: SnapshotExport, plan: TablePlan,
     old, new = read_pair(export, plan.schema_name, plan.table_name, plan.column_names)
     st = {c.name: c.source_type for c in plan.columns}
     changes = diff_table(old, new, plan.key_columns, plan.diff_kind, plan.compared_columns, st)
-    enc = encode_changes(changes, plan.types, options.assume_tz)
+    enc = encode_changes(changes, plan.types, options.assume_tz, options.observed_units)
     event = envelope(F.col("before"), F.col("after"), F.col("op"), plan.schema_name,
                      plan.table_name, options.instant, options.source)
     return enc.select(F.lit(plan.schema_name).alias("schema_name"),

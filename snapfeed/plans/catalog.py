@@ -3,7 +3,7 @@
 All of them answer for every table at once, as joins and aggregations over
 the catalog tables (publications, columns, indexes). The catalog has one row
 per table column and per index, so it is small next to the data; the only
-thing collected to the driver is one ``TablePlan`` per selected table.
+thing collected to the Spark driver is one ``TablePlan`` per selected table.
 """
 
 from __future__ import annotations
@@ -119,7 +119,7 @@ class ColumnSpec:
 
 @dataclass
 class TablePlan:
-    """Everything the driver needs to build one table's diff."""
+    """Everything the Spark driver needs to build one table's diff."""
 
     schema_name: str
     table_name: str

@@ -119,7 +119,7 @@ def upsert_changes_into_target(spark: SparkSession, root: str, out_dir: str | No
     return spark.read.parquet(out)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL stating the expected result (DuckDB, tables registered as views under their names).
 
 _POSTINGS_NET_COUNTS = """
 WITH o AS (SELECT *, count(*) AS m FROM postings_old GROUP BY ALL),

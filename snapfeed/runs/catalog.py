@@ -50,7 +50,7 @@ def plan_table_diffs(spark: SparkSession, root: str,
     return C.plan_for_tables(open_export(spark, root), publications)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL stating the expected result (DuckDB, tables registered as views under their names).
 
 PUBLISHED_TABLES_SQL = """
 SELECT DISTINCT p.schema_name, p.table_name

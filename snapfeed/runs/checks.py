@@ -121,7 +121,7 @@ def replay_verification(spark: SparkSession, root: str) -> DataFrame:
                          "before_images long, after_images long, matches boolean", spark)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL stating the expected result (DuckDB, tables registered as views under their names).
 
 NULL_KEY_ROW_COUNTS_SQL = """
 SELECT 'core' AS schema_name, 'accounts' AS table_name, 'old' AS side,

@@ -63,7 +63,7 @@ def read_snapshot_pair(spark: SparkSession, root: str) -> DataFrame:
             .unionByName(new.select(F.lit(NEW).alias("side"), "*")))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL stating the expected result (DuckDB, tables registered as views under their names).
 
 INSERTED_ACCOUNTS_SQL = """
 SELECT n.* FROM accounts_new n

@@ -53,7 +53,7 @@ def feed_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
     return FD.delivery_lag(open_export(spark, root).feed())
 
 
-# Reference SQL (DuckDB, tables registered as views under their names).
+# SQL stating the expected result (DuckDB, tables registered as views under their names).
 
 DEDUPED_FEED_SQL = """
 SELECT DISTINCT ON (partition_id, seq_no) seq_no, partition_id, enqueued_at, body

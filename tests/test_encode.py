@@ -89,3 +89,14 @@ def test_parse_image_turns_malformed_into_null(spark):
     df = spark.createDataFrame([('{"id": 5}',), ("{broken",), ("[1]",), (None,)], "t string")
     got = [r[0] for r in df.select(parse_image(F.col("t"), schema)).collect()]
     assert got[0]["id"] == 5 and got[1:] == [None, None, None]
+
+
+def test_observed_units_are_opt_in(spark):
+    schema = T.StructType([T.StructField("t", T.StringType())])
+    df = spark.createDataFrame([("2025-08-22T14:00:00.12",), ("2025-08-22T14:00:00",)], schema)
+    types = {"t": ("timestamp", None)}
+    fixed = encode_image(F.struct("t"), list(schema.fields), types)
+    per_value = encode_image(F.struct("t"), list(schema.fields), types, observed_units=True)
+    got = df.select(F.to_json(fixed).alias("a"), F.to_json(per_value).alias("b")).collect()
+    assert [json.loads(r["a"])["t"] for r in got] == [1755871200120000, 1755871200000000]
+    assert [json.loads(r["b"])["t"] for r in got] == [1755871200120, 1755871200000000]

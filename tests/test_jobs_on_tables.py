@@ -1,4 +1,4 @@
-"""The ready-made jobs on the sf0.01 export, against reference SQL and their own laws."""
+"""The ready-made jobs on the sf0.01 export, against SQL stating their expected results and against their own laws."""
 
 import json
 import math
@@ -68,7 +68,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, root, duck, job, sql):
+def test_job_matches_expected_sql(spark, root, duck, job, sql):
     got = job(spark, root)
     want = duck.execute(sql).fetchall()
     assert multiset(got.collect()) == multiset(want)
