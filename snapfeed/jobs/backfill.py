@@ -210,10 +210,12 @@ def summary(spark: SparkSession, out: str) -> DataFrame:
 def read_events(spark: SparkSession, out: str) -> DataFrame:
     """Events in an output folder as ``schema_name, table_name, op, value``."""
     lines = folder.read_lines(spark, events_dir(out))
-    src = F.get_json_object("value", "$.payload.source")
-    return lines.select(F.get_json_object(src, "$.schema").alias("schema_name"),
-                        F.get_json_object(src, "$.table").alias("table_name"),
-                        F.get_json_object("value", "$.payload.op").alias("op"), "value")
+    # One pass of the JSON reader per event, keeping only the routing fields.
+    head = F.from_json("value", "payload struct<op: string, source: struct<schema: string, "
+                                "table: string>>")["payload"]
+    return lines.select(head.alias("__h"), "value").select(
+        F.col("__h.source.schema").alias("schema_name"),
+        F.col("__h.source.table").alias("table_name"), F.col("__h.op").alias("op"), "value")
 
 
 def published_counts(spark: SparkSession, out: str) -> DataFrame:
