@@ -40,7 +40,7 @@ from snapfeed.operators.diff import diff_table
 from snapfeed.plans.catalog import (
     DEFAULT_PUBLICATIONS, TablePlan, plans_for_publications, plans_for_table,
 )
-from snapfeed.plans.validate import Validation, validate_pair
+from snapfeed.plans.validate import Validation, validate_pairs
 from snapfeed.sinks import folder
 from snapfeed.sources.export import SnapshotExport
 from snapfeed.sources.pair import read_pair
@@ -117,15 +117,20 @@ def read_records(spark: SparkSession, out: str) -> dict[tuple[str, str], dict]:
 
 
 def backfill_table(spark: SparkSession, export: SnapshotExport, plan: TablePlan, out: str,
-                   options: BackfillOptions = BackfillOptions()) -> dict:
-    """Validate, diff, encode and write one table; returns its summary record."""
+                   options: BackfillOptions = BackfillOptions(),
+                   check: Validation | None = None) -> dict:
+    """Validate (unless ``check`` is given), diff, encode and write one table.
+
+    Returns the table's summary record.
+    """
     final = f"{events_dir(out)}/{table_dir(plan)}"
     if folder.exists(spark, final):
         # Committed by an earlier, stopped run: count it, do not rewrite it.
         n = folder.read_lines(spark, final).count()
         return _record(plan, SENT if n else NO_DIFFERENCES, n, None)
     try:
-        check: Validation = validate_pair(export, plan)
+        if check is None:
+            check = validate_pairs(export, [plan])[0]
         if not check.ok:
             return _record(plan, ERROR, 0, check.message)
         obs = Observation("events")
@@ -157,6 +162,14 @@ def run_backfill(spark: SparkSession, root: str, out: str,
     if plans is None:
         plans = plans_for_publications(export, options.publications)
     done = read_records(spark, out)
+    todo = [p for p in plans if (p.schema_name, p.table_name) not in done]
+    if stop_after is not None:
+        todo = todo[:stop_after]
+    try:
+        checks = dict(zip([id(p) for p in todo], validate_pairs(export, todo)))
+    except Exception:  # a table that cannot be read is validated again on its own
+        log.exception("joint validation failed; validating tables one by one")
+        checks = {}
     records, processed = [], 0
     for plan in plans:
         key = (plan.schema_name, plan.table_name)
@@ -165,7 +178,7 @@ def run_backfill(spark: SparkSession, root: str, out: str,
             continue
         if stop_after is not None and processed >= stop_after:
             break
-        rec = backfill_table(spark, export, plan, out, options)
+        rec = backfill_table(spark, export, plan, out, options, checks.get(id(plan)))
         _write_record(spark, out, rec)
         records.append(rec)
         processed += 1

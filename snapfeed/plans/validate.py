@@ -61,21 +61,26 @@ def key_value_json(keys: list[str]) -> Column:
 
 
 def repeated_keys(old: DataFrame, new: DataFrame, keys: list[str]) -> tuple[int, int]:
-    """Distinct non-NULL key values held by more than one row, per side, in one job."""
+    """Distinct non-NULL key values held by more than one row, per side."""
+    got = {r["side"]: r["n"] for r in _repeated_key_counts(old, new, keys).collect()}
+    return got.get(OLD, 0), got.get(NEW, 0)
+
+
+def _repeated_key_counts(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
+    """``side, n``: distinct non-NULL key values held by more than one row, per side."""
     sides = (old.select(F.lit(OLD).alias("side"), *[qcol(k) for k in keys])
              .unionByName(new.select(F.lit(NEW).alias("side"), *[qcol(k) for k in keys]))
              .where(~any_null(keys)))
-    rows = (sides.groupBy("side", *[qcol(k) for k in keys]).count()
-            .where(F.col("count") > 1).groupBy("side").count().collect())
-    got = {r["side"]: r["count"] for r in rows}
-    return got.get(OLD, 0), got.get(NEW, 0)
+    return (sides.groupBy("side", *[qcol(k) for k in keys]).count()
+            .where(F.col("count") > 1).groupBy("side").agg(F.count(F.lit(1)).alias("n")))
 
 
-def validate_pair(export: SnapshotExport, plan: TablePlan) -> Validation:
+def _metadata_checks(export: SnapshotExport, plan: TablePlan):
+    """Checks that need no job: sides present, columns added or dropped."""
     v = Validation(plan.schema_name, plan.table_name)
     v.missing_side = missing_side(export, plan.schema_name, plan.table_name)
     if v.missing_side:
-        return v
+        return v, None
     old = export.old(plan.schema_name, plan.table_name)
     new = export.new(plan.schema_name, plan.table_name)
     old_cols, new_cols = list(old.columns), list(new.columns)
@@ -84,8 +89,32 @@ def validate_pair(export: SnapshotExport, plan: TablePlan) -> Validation:
     v.dropped_columns = sorted(c for c in old_cols if c not in new_cols)
     keys = plan.key_columns
     if keys and all(k in old_cols and k in new_cols for k in keys):
-        v.repeated_keys_old, v.repeated_keys_new = repeated_keys(old, new, keys)
-    return v
+        return v, _repeated_key_counts(old, new, keys)
+    return v, None
+
+
+def validate_pairs(export: SnapshotExport, plans: list[TablePlan]) -> list[Validation]:
+    """Validate many tables; all key checks run as one job with concurrent stages."""
+    out, parts = [], []
+    for plan in plans:
+        v, counts = _metadata_checks(export, plan)
+        out.append(v)
+        if counts is not None:
+            parts.append(counts.select(F.lit(len(out) - 1).alias("i"), "side", "n"))
+    if parts:
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        for r in union.collect():
+            if r["side"] == OLD:
+                out[r["i"]].repeated_keys_old = r["n"]
+            else:
+                out[r["i"]].repeated_keys_new = r["n"]
+    return out
+
+
+def validate_pair(export: SnapshotExport, plan: TablePlan) -> Validation:
+    return validate_pairs(export, [plan])[0]
 
 
 def validation_row(v: Validation) -> dict:

@@ -82,11 +82,12 @@ def oversized_events(spark: SparkSession, root: str, max_batch_bytes: int = MAX_
                      options: B.BackfillOptions = B.BackfillOptions()) -> DataFrame:
     """Events larger than the bus's largest batch, which would fail their table mid-send."""
     from snapfeed.plans.catalog import plans_for_publications
-    from snapfeed.plans.validate import validate_pair
+    from snapfeed.plans.validate import validate_pairs
 
     export = open_export(spark, root)
     plans = plans_for_publications(export, options.publications)
-    parts = [B.table_events(export, p, options) for p in plans if validate_pair(export, p).ok]
+    parts = [B.table_events(export, p, options)
+             for p, v in zip(plans, validate_pairs(export, plans)) if v.ok]
     if not parts:
         return spark.createDataFrame(
             [], "schema_name string, table_name string, op string, event_bytes long, "

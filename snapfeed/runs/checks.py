@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from snapfeed.operators.diff import any_null, diff_table
 from snapfeed.operators.reconcile import replay_check
 from snapfeed.plans.catalog import DEFAULT_PUBLICATIONS, plans_for_publications
-from snapfeed.plans.validate import duplicate_keys, validate_pair, validation_row
+from snapfeed.plans.validate import duplicate_keys, validate_pairs, validation_row
 from snapfeed.runs.common import open_export
 from snapfeed.sources.export import NEW, OLD
 from snapfeed.sources.pair import PairError, read_pair
@@ -54,7 +54,7 @@ def _union(parts: list[DataFrame], empty_schema: str, spark: SparkSession) -> Da
 def validate_snapshot_pair(spark: SparkSession, root: str) -> DataFrame:
     """Per selected table: missing sides, added and dropped columns, repeated keys."""
     export, plans = _plans(spark, root)
-    rows = [validation_row(validate_pair(export, p)) for p in plans]
+    rows = [validation_row(v) for v in validate_pairs(export, plans)]
     return spark.createDataFrame(rows, VALIDATION_SCHEMA)
 
 
