@@ -32,12 +32,17 @@ def _plans(spark, root, publications=DEFAULT_PUBLICATIONS):
 
 
 def readable_pairs(export, plans):
-    """(plan, old, new) for every planned table whose two sides can be read.
+    """(plan, old, new) for every planned table that can be diffed.
 
-    Tables with a missing side or columns the old side lacks cannot be
-    diffed and are left out; repeated keys do not stop a diff here.
+    Tables with a missing side or columns the old side lacks are left out, and
+    so are keyed tables with repeated key values, whose join would pair every
+    row of a repeated key with every other. Keys-only tables with repeated
+    rows stay: their diff counts a repeated row once.
     """
-    for p in plans:
+    checks = validate_pairs(export, plans)
+    for p, v in zip(plans, checks):
+        if p.diff_kind == "keyed" and (v.repeated_keys_old or v.repeated_keys_new):
+            continue
         try:
             old, new = read_pair(export, p.schema_name, p.table_name, p.column_names)
         except PairError:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapfeed.plans.catalog import TablePlan, plans_for_table
 from snapfeed.sources.export import SnapshotExport
-from snapfeed.sources.pair import read_pair
+from snapfeed.plans.validate import repeated_keys
+from snapfeed.sources.pair import PairError, read_pair
 
 ACCOUNTS = ("core", "accounts")
 POSTINGS = ("ledger", "postings")
@@ -31,6 +32,12 @@ def load_table(spark: SparkSession, root: str, table: tuple[str, str]
     export = open_export(spark, root)
     plan = table_plan(export, *table)
     old, new = read_pair(export, plan.schema_name, plan.table_name, plan.column_names)
+    if plan.diff_kind == "keyed":
+        # A repeated key would pair every old row with every new row of that key.
+        dup_old, dup_new = repeated_keys(old, new, plan.key_columns)
+        if dup_old or dup_new:
+            raise PairError(f"{plan.qualified}: repeated key values (old {dup_old}, "
+                            f"new {dup_new}); see the duplicate key report")
     return plan, old, new
 
 

@@ -168,3 +168,27 @@ def test_single_scan_per_side_and_no_python_in_plan(spark, tmp_dir):
     plan = ch.select(F.to_json(F.struct("*")))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_merge_changes_reproduces_new_and_is_idempotent(spark):
+    from snapfeed.operators.reconcile import merge_changes
+    old = spark.createDataFrame(OLD_KEYED, KEYED)
+    new = spark.createDataFrame(NEW_KEYED, KEYED)
+    ch = D.diff_keyed(old, new, ["id"])
+    once = merge_changes(old, ch, ["id"])
+    assert rows(once) == rows(new)
+    assert rows(merge_changes(once, ch, ["id"])) == rows(new)
+
+
+def test_event_path_scans_each_side_once_without_python(spark, tmp_dir):
+    from snapfeed.functions.events import envelope, serialize
+    from snapfeed.functions.images import encode_changes
+    spark.createDataFrame(OLD_KEYED, KEYED).write.parquet(f"{tmp_dir}/o")
+    spark.createDataFrame(NEW_KEYED, KEYED).write.parquet(f"{tmp_dir}/n")
+    ch = D.diff_keyed(spark.read.parquet(f"{tmp_dir}/o"), spark.read.parquet(f"{tmp_dir}/n"), ["id"])
+    enc = encode_changes(ch, {"balance": ("numeric", None)})
+    ev = enc.select(serialize(envelope(F.col("before"), F.col("after"), F.col("op"), "s", "t")))
+    plan = ev._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    assert plan.count("Exchange") == 2

@@ -44,3 +44,9 @@ def test_feed_and_journal_jobs_run(spark, odd):
     assert feed.apply_feed_to_snapshot(spark, odd).count() > 0
     for r in analysis.postings_balance_reconcile(spark, odd).collect():
         assert r["new_total"] == r["old_total"] + r["inserted_total"] - r["deleted_total"]
+
+
+def test_keyed_diff_refuses_repeated_keys(spark, odd):
+    from snapfeed.sources.pair import PairError
+    with pytest.raises(PairError, match="repeated key"):
+        diffs.diff_nullable_key_devices(spark, odd)
