@@ -39,9 +39,11 @@ def readable_pairs(export, plans):
     row of a repeated key with every other. Keys-only tables with repeated
     rows stay: their diff counts a repeated row once.
     """
-    checks = validate_pairs(export, plans)
-    for p, v in zip(plans, checks):
-        if p.diff_kind == "keyed" and (v.repeated_keys_old or v.repeated_keys_new):
+    keyed = [p for p in plans if p.diff_kind == "keyed"]
+    repeated = {id(p) for p, v in zip(keyed, validate_pairs(export, keyed))
+                if v.repeated_keys_old or v.repeated_keys_new}
+    for p in plans:
+        if id(p) in repeated:
             continue
         try:
             old, new = read_pair(export, p.schema_name, p.table_name, p.column_names)
