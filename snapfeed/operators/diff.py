@@ -32,8 +32,8 @@ from snapfeed.operators.compare import comparable, differing_columns, differs, n
 
 # Null-key rows are spread over this many salt values per side.
 NULL_KEY_SPREAD = 4096
-# Keyless groups whose net count exceeds this are expanded in chunks of this
-# size, spread over tasks, instead of by one task.
+# Keyless rows are expanded in chunks of at most this many copies, spread over
+# tasks, so no task expands a huge duplicate group alone.
 EXPAND_CHUNK = 10_000
 
 OLD_SIDE, NEW_SIDE = -1, 1
@@ -148,19 +148,22 @@ def signed_counts(old: DataFrame, new: DataFrame,
 
 
 def _expand(counted: DataFrame, cols: list[str]) -> DataFrame:
-    """One output row per unit of net count; large counts expand in spread chunks."""
+    """One output row per unit of net count.
+
+    Every distinct changed row becomes ``ceil(|net| / EXPAND_CHUNK)`` chunk
+    descriptors, which one shuffle of the changed rows spreads over tasks
+    before each chunk is expanded; so a row repeated a billion times is
+    expanded by many tasks, and the signed counts are computed only once.
+    """
     net = F.abs(F.col("__net"))
-    small = (counted.where(net <= EXPAND_CHUNK)
-             .withColumn("__i", F.explode(F.sequence(F.lit(1), net.cast("int")))))
-    big = (counted.where(net > EXPAND_CHUNK)
-           .withColumn("__chunk", F.explode(F.sequence(
-               F.lit(0), ((net - 1) / EXPAND_CHUNK).cast("long"))))
-           .repartition(*[qcol(c) for c in cols], "__chunk")
-           .withColumn("__i", F.explode(F.sequence(
-               F.lit(1), F.least(F.lit(EXPAND_CHUNK), net - F.col("__chunk") * EXPAND_CHUNK)
-               .cast("int"))))
-           .drop("__chunk"))
-    return small.unionByName(big)
+    last_chunk = F.call_function("div", net - 1, F.lit(EXPAND_CHUNK))
+    return (counted
+            .withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("long"), last_chunk)))
+            .repartition(*[qcol(c) for c in cols], "__chunk")
+            .withColumn("__i", F.explode(F.sequence(
+                F.lit(1), F.least(F.lit(EXPAND_CHUNK), net - F.col("__chunk") * EXPAND_CHUNK)
+                .cast("int"))))
+            .drop("__chunk"))
 
 
 def diff_keyless(old: DataFrame, new: DataFrame,

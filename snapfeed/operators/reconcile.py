@@ -46,11 +46,14 @@ def replay_check(old: DataFrame, new: DataFrame, changes: DataFrame,
         cols = _comparable_cols(src, fields, st)
         return df.select(*cols, F.lit(w).alias("__w"), F.lit(tag).alias("__tag"))
 
+    # Both images of a change row come out of one pass over the change rows.
+    images = changes.select(F.inline(F.array(
+        F.struct(F.col("before").alias("img"), F.lit(-1).alias("__w"), F.lit("before").alias("__tag")),
+        F.struct(F.col("after").alias("img"), F.lit(1).alias("__w"), F.lit("after").alias("__tag")))))
+    images = images.where(F.col("img").isNotNull()).select(
+        *_comparable_cols(F.col("img"), fields, st), "__w", "__tag")
     u = reduce(lambda a, b: a.unionByName(b), [
-        tagged(old, None, 1, "old"),
-        tagged(changes.where(F.col("before").isNotNull()), F.col("before"), -1, "before"),
-        tagged(changes.where(F.col("after").isNotNull()), F.col("after"), 1, "after"),
-        tagged(new, None, -1, "new")])
+        tagged(old, None, 1, "old"), images, tagged(new, None, -1, "new")])
     per_row = u.groupBy(*[qcol(f.name) for f in fields]).agg(
         F.sum("__w").alias("__s"),
         *[F.count_if(F.col("__tag") == t).alias(f"__{t}") for t in ("old", "new", "before", "after")])
