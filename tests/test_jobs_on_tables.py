@@ -62,6 +62,7 @@ CASES = [
     (encoding.encode_ts_zoned, encoding.WALL_CLOCK_EPOCH_UTC_SQL),
     (encoding.encode_timetz, encoding.CONTACT_WINDOW_ISO_SQL),
     (encoding.encode_ts_text_utc, encoding.REPORTED_AT_UTC_MICROS_SQL),
+    (encoding.encode_ts_observed, encoding.REPORTED_AT_OBSERVED_UNIT_SQL),
     (feed.dedupe_feed_messages, feed.DEDUPED_FEED_SQL),
     (analysis.postings_balance_reconcile, analysis.POSTINGS_BALANCE_TOTALS_SQL),
     (analysis.top_accounts_by_journal_changes, analysis.TOP_JOURNAL_CHANGE_ACCOUNTS_SQL),
