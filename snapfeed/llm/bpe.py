@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                       r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 NONE = np.iinfo(np.int64).max
 SIDE_BY_SIDE = 64
-ROWS_AT_ONCE = 20_000
+ROWS_AT_ONCE = 2000  # their trees fit a processor's cache
+KNOWN_WORDS = 300_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -60,6 +62,7 @@ class SegmentTreeBPE:
         order = sorted(self.ranks)
         self.pair_keys = np.array([*order, NONE], np.int64)
         self.pair_ranks = np.array([*(self.ranks[k] for k in order), NONE], np.int64)
+        self.known: dict[str, list[int]] = {}
         self.by_bytes = self.rank(np.repeat(self.byte_id, 256), np.tile(self.byte_id, 256)).reshape(256, 256)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -172,18 +175,22 @@ class SegmentTreeBPE:
     def encode_all(self, texts: list[str]) -> list[list[int]]:
         """The ids of each text, special strings included."""
         split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        cuts, new = [], {}
+        cuts, met = [], set()
         for text in texts:
             parts = split.split(text) if split and any(s in text for s in self.special) else [text]
             cut = []
             for part in parts:
                 cut += [part] if part in self.special else WORDS.findall(part)
             cuts.append(cut)
-            new.update(dict.fromkeys(cut))
+            met.update(cut)
+        new = met.difference(self.known)
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known, new = {}, met
         words = [w for w in new if w not in self.special]
-        new.update(zip(words, self.merge([w.encode() for w in words]), strict=True))
-        new.update({s: [i] for s, i in self.special.items()})
-        return [[i for w in cut for i in new[w]] for cut in cuts]
+        self.known.update(zip(words, self.merge([w.encode() for w in words]), strict=True))
+        self.known.update({s: [i] for s, i in self.special.items()})
+        ids = self.known.__getitem__
+        return [list(chain.from_iterable(map(ids, cut))) for cut in cuts]
 
     def decode(self, ids: list[int]) -> str:
         """The text of the ids; bytes that are not UTF-8 become U+FFFD."""
@@ -215,6 +222,9 @@ def decode_ids(spark: SparkSession, ids: Column, tokenizer: str | None = None) -
     @F.arrow_udf(T.StringType())
     def decode(lists: pa.Array) -> pa.Array:
         bpe = _codec(content.value)[0]
-        return pa.array([None if x is None else bpe.decode(x) for x in lists.to_pylist()], pa.string())
+        ends = lists.offsets.to_pylist()
+        parts = list(map(bpe.pieces.__getitem__, lists.values.to_pylist()[:ends[-1]]))
+        return pa.array([b"".join(parts[a:b]).decode("utf-8", "replace") if there else None
+                         for a, b, there in zip(ends, ends[1:], lists.is_valid().to_pylist(), strict=False)], pa.string())
 
     return decode(ids)
