@@ -56,7 +56,7 @@ def letter_counts(text: str) -> np.ndarray | None:
 def features(text: str) -> np.ndarray | None:
     """Square roots of the shares of each hashed run, a vector of length 1."""
     counts = letter_counts(text)
-    return None if counts is None or not counts.any() else np.sqrt(counts / counts.sum())
+    return None if counts is None or not counts.any() else np.sqrt(counts / counts.sum()).astype(np.float32)
 
 
 def train_svm(x: np.ndarray, y: np.ndarray, c: float = 10.0, rounds: int = 20) -> np.ndarray:
@@ -117,7 +117,7 @@ class LanguageModel:
 def learn_languages(samples: list[tuple[str, str]]) -> LanguageModel:
     """A model from (text, language) pairs; texts without letters are left out."""
     family_of = {code: name for name, codes in FAMILIES.items() for code in codes.split()}
-    known = [(np.append(x, 1.0), lang) for text, lang in samples if (x := features(text)) is not None]
+    known = [(np.append(x, np.float32(1)), lang) for text, lang in samples if (x := features(text)) is not None]
     x, lang = np.array([k[0] for k in known]), np.array([k[1] for k in known])
     family = np.array([family_of.get(k, k) for k in lang])
     return LanguageModel(family_of, OneVersusOne.learn(x, family) if known else OneVersusOne([]),
