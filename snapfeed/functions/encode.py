@@ -63,8 +63,11 @@ def unit_for(precision: int | None) -> str:
 
 
 def time_since_midnight(c: Column, precision: int | None = None) -> Column:
-    """``HH:MM:SS[.f]`` text as ms or µs since midnight; extra digits are cut."""
-    ok = c.rlike(TIME_RE)
+    """``HH:MM:SS[.f]`` text as ms or µs since midnight; extra digits are cut.
+
+    NULL for any other text and for times that no clock shows.
+    """
+    ok = c.rlike(TIME_RE) & c.rlike(r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d")
     secs = (F.regexp_extract(c, TIME_RE, 1).cast("long") * 3600
             + F.regexp_extract(c, TIME_RE, 2).cast("long") * 60
             + F.regexp_extract(c, TIME_RE, 3).cast("long"))
@@ -186,8 +189,9 @@ def instant_text(c: Column, dtype: T.DataType = T.TimestampType(), assume_tz: st
         return F.when(c.isNotNull(), micros_iso_utc(F.unix_micros(c)))
     if isinstance(dtype, T.StringType):
         zoned = c.try_cast("timestamp")
-        us = F.when(c.rlike(r"(Z|[+-]\d{2}(:?\d{2})?)$"), F.unix_micros(zoned)).otherwise(
-            wall_clock_micros(wall_clock_in_zone(parse_ts_text(c), assume_tz)))
+        day = F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), c.try_cast("timestamp_ntz"))
+        us = F.when(c.rlike(r":.*(Z|[+-]\d{2}(:?\d{2})?)$"), F.unix_micros(zoned)).otherwise(
+            wall_clock_micros(wall_clock_in_zone(F.coalesce(parse_ts_text(c), day), assume_tz)))
         return F.when(us.isNotNull(), micros_iso_utc(us))
     return F.when(c.isNotNull(), micros_iso_utc(
         wall_clock_micros(wall_clock_in_zone(c, assume_tz))))

@@ -114,8 +114,10 @@ def images_json(changes: DataFrame,
 
 def is_json_object(text: Column) -> Column:
     """True when the text parses as a JSON object."""
-    v = F.try_parse_json(text)
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"__end":true}]')), "array<struct<__end: boolean>>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull()
+                      & F.get(parsed, F.lit(1))["__end"], F.lit(False))
 
 
 def parse_image(text: Column, schema: T.StructType) -> Column:

@@ -11,8 +11,8 @@ Output folder layout::
 written into a staging folder and moved into place only when complete, and
 its summary record is written after that; so a stopped run leaves either a
 complete table or nothing visible. Running again into the same folder
-resumes: tables with a summary record are kept as they are, a table whose
-events were committed but whose record is missing gets its record, and every
+resumes: tables with a summary record are kept as they are unless they
+failed, a table whose events were committed but whose record is missing gets its record, and every
 other table is redone. Restarting a finished run changes nothing.
 
 One table's failure (missing side, drifted columns, repeated keys, a read
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import time
 import uuid
 from dataclasses import dataclass, field
@@ -101,14 +102,23 @@ def _record(plan: TablePlan, outcome: str, events: int, message: str | None) ->
 
 
 def _write_record(spark: SparkSession, out: str, record: dict) -> None:
-    path = f"{summary_dir(out)}/{table_dir((record['schema_name'], record['table_name']))}.json"
+    """Write a table's record; that of a repeated attempt goes beside the earlier ones."""
+    name = table_dir((record["schema_name"], record["table_name"]))
+    attempt, path = 1, f"{summary_dir(out)}/{name}.json"
+    while folder.exists(spark, path):
+        attempt += 1
+        path = f"{summary_dir(out)}/{name}~attempt{attempt}.json"
     folder.write_small_text(spark, path, json.dumps(record, ensure_ascii=False))
 
 
 def read_records(spark: SparkSession, out: str) -> dict[tuple[str, str], dict]:
-    """Summary records already written to an output folder."""
+    """The latest summary record of each table in an output folder."""
+    def attempt(name: str) -> int:
+        found = re.search(r"~attempt(\d+)\.json$", name)
+        return int(found[1]) if found else 1
+
     records = {}
-    for name in folder.list_names(spark, summary_dir(out)):
+    for name in sorted(folder.list_names(spark, summary_dir(out)), key=attempt):
         if name.startswith("_") or not name.endswith(".json"):
             continue
         rec = json.loads(folder.read_small_text(spark, f"{summary_dir(out)}/{name}"))
@@ -141,7 +151,7 @@ def backfill_table(spark: SparkSession, export: SnapshotExport, plan: TablePlan,
         return _record(plan, SENT if n else NO_DIFFERENCES, n, None)
     except Exception as exc:  # one table's failure must not stop the others
         log.exception("table %s failed", plan.qualified)
-        return _record(plan, ERROR, 0, f"{type(exc).__name__}: {str(exc)[:500]}")
+        return _record(plan, ERROR, 0, f"{type(exc).__name__}: {exc}")
 
 
 def run_backfill(spark: SparkSession, root: str, out: str,
@@ -161,7 +171,9 @@ def run_backfill(spark: SparkSession, root: str, out: str,
     log.info("backfill run %s started at %s", run_id, started.isoformat())
     if plans is None:
         plans = plans_for_publications(export, options.publications)
-    done = read_records(spark, out)
+    folder.create(spark, events_dir(out))  # readable even if no table gets there
+    # A table that failed is tried again: its cause may be gone.
+    done = {k: r for k, r in read_records(spark, out).items() if r["outcome"] != ERROR}
     todo = [p for p in plans if (p.schema_name, p.table_name) not in done]
     if stop_after is not None:
         todo = todo[:stop_after]

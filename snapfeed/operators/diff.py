@@ -23,15 +23,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from snapfeed.names import qcol
 from snapfeed.operators.compare import comparable, differing_columns, differs, needs_conversion
 
-# Null-key rows are spread over this many salt values per side.
-NULL_KEY_SPREAD = 4096
 # Keyless rows are expanded in chunks of at most this many copies, spread over
 # tasks, so no task expands a huge duplicate group alone.
 EXPAND_CHUNK = 10_000
@@ -49,23 +46,36 @@ def any_null(keys: list[str]) -> Column:
 
 
 def null_key_salt(keys: list[str], side: int) -> Column:
-    """0 for a usable key; for a key with a NULL part a side-specific spread value.
+    """0 for a usable key; for a key with a NULL part a value no other row has.
 
-    The value depends only on the row's position in its input partition, so a
+    So such rows never meet, neither across sides nor within one. The value
+    depends only on the row's partition and its position there, so a
     re-executed task assigns the same salts.
     """
-    spread = F.pmod(F.monotonically_increasing_id(), F.lit(NULL_KEY_SPREAD)) + 1
-    return F.when(any_null(keys), spread * side).otherwise(0).cast("int")
+    return F.when(any_null(keys), (F.monotonically_increasing_id() + 1) * side).otherwise(0).cast("long")
+
+
+def repeat_number(df: DataFrame, keys: list[str]) -> Column:
+    """0 for the first row of each key, 1 for the second and so on.
+
+    Rows of one key are ordered by a hash of their values.
+    """
+    values = [qcol(f.name) for f in df.schema.fields if not needs_conversion(f.dataType)]
+    order = Window.partitionBy(*[qcol(k) for k in keys]).orderBy(F.xxhash64(*values))
+    return (F.row_number().over(order) - 1).cast("long")
 
 
 def _key_names(keys: list[str]) -> list[str]:
     return [f"__k{i}" for i in range(len(keys))]
 
 
-def _keyed_side(df: DataFrame, keys: list[str], name: str, side: int) -> DataFrame:
+def _keyed_side(df: DataFrame, keys: list[str], name: str, side: int,
+                keys_repeat: bool = False) -> DataFrame:
+    salt = null_key_salt(keys, side)
+    if keys_repeat:
+        salt = F.when(any_null(keys), salt).otherwise(repeat_number(df, keys))
     return df.select(*[qcol(k).alias(a) for k, a in zip(keys, _key_names(keys))],
-                     null_key_salt(keys, side).alias("__salt"),
-                     image(df.columns).alias(name))
+                     salt.alias("__salt"), image(df.columns).alias(name))
 
 
 def _out_key_name(k: str) -> str:
@@ -79,18 +89,21 @@ def _key_out(keys: list[str]) -> list[Column]:
 
 def diff_keyed(old: DataFrame, new: DataFrame, keys: list[str],
                compare: list[str] | None = None,
-               source_types: dict[str, str] | None = None) -> DataFrame:
+               source_types: dict[str, str] | None = None,
+               keys_repeat: bool = False) -> DataFrame:
     """Keyed diff: inserts, deletes and updates by ``keys``.
 
     ``old`` and ``new`` must have the same columns (see ``read_pair``). A pair
     matched on the key is an update when any ``compare`` column (default: all
     non-key columns) differs; see ``snapfeed.operators.compare``.
-    Precondition: non-NULL keys are unique on each side.
+    Non-NULL keys must be unique on each side, unless ``keys_repeat`` is set:
+    then the first row of a key meets the first row of that key on the other
+    side, the second the second, and rows left over are inserts or deletes.
     """
     compare = [c for c in new.columns if c not in keys] if compare is None else compare
     fields = [new.schema[c] for c in compare]
-    o = _keyed_side(old, keys, "before", OLD_SIDE)
-    n = _keyed_side(new, keys, "after", NEW_SIDE)
+    o = _keyed_side(old, keys, "before", OLD_SIDE, keys_repeat)
+    n = _keyed_side(new, keys, "after", NEW_SIDE, keys_repeat)
     joined = o.join(n, _key_names(keys) + ["__salt"], "full_outer")
     b, a = F.col("before"), F.col("after")
     # The filter evaluates the comparison once; the projection then only has
@@ -183,13 +196,14 @@ def diff_keyless(old: DataFrame, new: DataFrame,
 
 def diff_table(old: DataFrame, new: DataFrame, keys: list[str], kind: str | None = None,
                compare: list[str] | None = None,
-               source_types: dict[str, str] | None = None) -> DataFrame:
+               source_types: dict[str, str] | None = None,
+               keys_repeat: bool = False) -> DataFrame:
     """The diff a table's key calls for: keyed, keys-only or keyless."""
     if kind is None:
         kind = ("keyless" if not keys else
                 "keys_only" if set(new.columns) <= set(keys) else "keyed")
     if kind == "keyed":
-        return diff_keyed(old, new, keys, compare, source_types)
+        return diff_keyed(old, new, keys, compare, source_types, keys_repeat)
     if kind == "keys_only":
         return diff_keys_only(old, new, keys)
     if kind == "keyless":
@@ -249,11 +263,3 @@ def changed_pairs(old: DataFrame, new: DataFrame, keys: list[str],
                     differing_columns(b, a, fields, source_types).alias("changed_columns"))
             .where(F.size("changed_columns") > 0))
 
-
-def null_key_rows(df: DataFrame, keys: list[str]) -> Column:
-    """Count of rows whose key has a NULL part, as an aggregate expression."""
-    return F.count_if(any_null(keys)) if keys else F.lit(0).cast("long")
-
-
-def key_type(df: DataFrame, keys: list[str]) -> T.StructType:
-    return T.StructType([df.schema[k] for k in keys])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,8 +14,8 @@ from snapfeed.operators.compare import (
     comparable, comparable_struct, differs, needs_conversion, value_differs,
 )
 from snapfeed.operators.diff import (
-    _key_names, _keyed_side, _matched, diff_keyed, image, null_key_salt,
-    signed_counts, NEW_SIDE, OLD_SIDE,
+    _key_names, _keyed_side, _matched, any_null, diff_keyed, image, null_key_salt,
+    repeat_number, signed_counts, NEW_SIDE, OLD_SIDE,
 )
 from snapfeed.session import checkpoint_root
 
@@ -58,9 +57,8 @@ def replay_check(old: DataFrame, new: DataFrame, changes: DataFrame,
         F.sum("__w").alias("__s"),
         *[F.count_if(F.col("__tag") == t).alias(f"__{t}") for t in ("old", "new", "before", "after")])
     return per_row.agg(
-        F.sum("__old").cast("long").alias("old_rows"), F.sum("__new").cast("long").alias("new_rows"),
-        F.sum("__before").cast("long").alias("before_images"),
-        F.sum("__after").cast("long").alias("after_images"),
+        *[F.coalesce(F.sum(f"__{t}"), F.lit(0)).cast("long").alias(name) for t, name in (
+            ("old", "old_rows"), ("new", "new_rows"), ("before", "before_images"), ("after", "after_images"))],
         (F.count_if(F.col("__s") != 0) == 0).alias("matches"))
 
 
@@ -153,6 +151,11 @@ def bucket_compare(old: DataFrame, new: DataFrame, key: str, bucket_width: int,
                  F.bool_or("__c").alias("differs")))
 
 
+# JSON that keeps every field and every microsecond.
+EXACT_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+              "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 def row_fingerprint(df: DataFrame, source_types: dict[str, str] | None = None
                     ) -> tuple[Column, Column]:
     """Two independent 64-bit hashes of a row's comparable JSON spelling.
@@ -161,7 +164,7 @@ def row_fingerprint(df: DataFrame, source_types: dict[str, str] | None = None
     always hash equally and different rows collide with probability ~2^-128.
     """
     text = F.to_json(comparable_struct(image(df.columns), list(df.schema.fields), source_types),
-                     {"ignoreNullFields": "false"})
+                     EXACT_JSON)
     return F.xxhash64(F.lit("fp-a"), text), F.xxhash64(F.lit("fp-b"), text)
 
 
@@ -193,7 +196,9 @@ def bisection_diff(old: DataFrame, new: DataFrame, key: str,
         frontier, width, lo = None, 1, 0
     else:
         lo, hi = int(bounds[0]), int(bounds[1])
-        depth = max(1, math.ceil(math.log(hi - lo + 1, fanout)) if hi > lo else 1)
+        depth = 1
+        while fanout ** depth < hi - lo + 1:
+            depth += 1
         width = fanout ** depth
         frontier = spark.range(1).select(F.lit(0).cast("long").alias("rid"))
         while width > leaf_width:
@@ -234,7 +239,8 @@ def bisection_diff(old: DataFrame, new: DataFrame, key: str,
 
 def estimated_changes(old: DataFrame, new: DataFrame, keys: list[str], kind: str,
                       compare: list[str] | None = None,
-                      source_types: dict[str, str] | None = None) -> DataFrame:
+                      source_types: dict[str, str] | None = None,
+                      keys_repeat: bool = False) -> DataFrame:
     """Number of change rows the table's diff will give, from row hashes only.
 
     Each side shuffles its key and a 64-bit hash of the row's comparable
@@ -247,9 +253,12 @@ def estimated_changes(old: DataFrame, new: DataFrame, keys: list[str], kind: str
 
         def side(df: DataFrame, s: int, h: str) -> DataFrame:
             text = F.to_json(comparable_struct(image(compare), [new.schema[c] for c in compare], st),
-                             {"ignoreNullFields": "false"})
+                             EXACT_JSON)
+            salt = null_key_salt(keys, s)
+            if keys_repeat:
+                salt = F.when(any_null(keys), salt).otherwise(repeat_number(df, keys))
             return df.select(*[qcol(kk).alias(a) for kk, a in zip(keys, _key_names(keys))],
-                             null_key_salt(keys, s).alias("__salt"), F.xxhash64(text).alias(h))
+                             salt.alias("__salt"), F.xxhash64(text).alias(h))
 
         j = side(old, OLD_SIDE, "ho").join(side(new, NEW_SIDE, "hn"),
                                             _key_names(keys) + ["__salt"], "full_outer")

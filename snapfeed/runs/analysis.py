@@ -86,10 +86,10 @@ def approx_changed_keys(spark: SparkSession, root: str,
     export = open_export(spark, root)
     plans = plans_for_publications(export, publications)
     parts = []
-    for p, old, new in readable_pairs(export, plans):
+    for p, old, new, keys_repeat in readable_pairs(export, plans):
         st = {c.name: c.source_type for c in p.columns}
         parts.append(R.estimated_changes(old, new, p.key_columns, p.diff_kind,
-                                         p.compared_columns, st)
+                                         p.compared_columns, st, keys_repeat)
                      .select(F.lit(p.schema_name).alias("schema_name"),
                              F.lit(p.table_name).alias("table_name"), "estimate"))
     if not parts:

@@ -32,24 +32,21 @@ def _plans(spark, root, publications=DEFAULT_PUBLICATIONS):
 
 
 def readable_pairs(export, plans):
-    """(plan, old, new) for every planned table that can be diffed.
+    """(plan, old, new, keys_repeat) for every planned table that can be diffed.
 
-    Tables with a missing side or columns the old side lacks are left out, and
-    so are keyed tables with repeated key values, whose join would pair every
-    row of a repeated key with every other. Keys-only tables with repeated
-    rows stay: their diff counts a repeated row once.
+    Only tables with a missing side or columns the old side lacks are left
+    out. ``keys_repeat`` tells whether a keyed table has repeated key values,
+    whose rows the diff then pairs one by one.
     """
     keyed = [p for p in plans if p.diff_kind == "keyed"]
     repeated = {id(p) for p, v in zip(keyed, validate_pairs(export, keyed))
                 if v.repeated_keys_old or v.repeated_keys_new}
     for p in plans:
-        if id(p) in repeated:
-            continue
         try:
             old, new = read_pair(export, p.schema_name, p.table_name, p.column_names)
         except PairError:
             continue
-        yield p, old, new
+        yield p, old, new, id(p) in repeated
 
 
 def _union(parts: list[DataFrame], empty_schema: str, spark: SparkSession) -> DataFrame:
@@ -69,9 +66,9 @@ def diff_table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Change rows per selected table and operation, after each table's own diff."""
     export, plans = _plans(spark, root)
     parts = []
-    for p, old, new in readable_pairs(export, plans):
+    for p, old, new, keys_repeat in readable_pairs(export, plans):
         st = {c.name: c.source_type for c in p.columns}
-        changes = diff_table(old, new, p.key_columns, p.diff_kind, p.compared_columns, st)
+        changes = diff_table(old, new, p.key_columns, p.diff_kind, p.compared_columns, st, keys_repeat)
         parts.append(changes.groupBy("op").agg(F.count(F.lit(1)).alias("changes"))
                      .select(F.lit(p.schema_name).alias("schema_name"),
                              F.lit(p.table_name).alias("table_name"), "op", "changes"))
@@ -118,9 +115,9 @@ def replay_verification(spark: SparkSession, root: str) -> DataFrame:
     """Per selected table: does old minus before images plus after images give new?"""
     export, plans = _plans(spark, root)
     parts = []
-    for p, old, new in readable_pairs(export, plans):
+    for p, old, new, keys_repeat in readable_pairs(export, plans):
         st = {c.name: c.source_type for c in p.columns}
-        changes = diff_table(old, new, p.key_columns, p.diff_kind, p.compared_columns, st)
+        changes = diff_table(old, new, p.key_columns, p.diff_kind, p.compared_columns, st, keys_repeat)
         parts.append(replay_check(old, new, changes, st).select(
             F.lit(p.schema_name).alias("schema_name"), F.lit(p.table_name).alias("table_name"),
             "old_rows", "new_rows", "before_images", "after_images", "matches"))

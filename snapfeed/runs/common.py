@@ -26,13 +26,17 @@ def table_plan(export: SnapshotExport, schema_name: str, table_name: str) -> Tab
     return plans[0]
 
 
-def load_table(spark: SparkSession, root: str, table: tuple[str, str]
+def load_table(spark: SparkSession, root: str, table: tuple[str, str], check_keys: bool = True
                ) -> tuple[TablePlan, DataFrame, DataFrame]:
-    """The table's plan and both snapshot sides projected to its catalog columns."""
+    """The table's plan and both snapshot sides projected to its catalog columns.
+
+    ``check_keys`` refuses a keyed table with repeated keys; jobs that repeated
+    keys cannot mislead leave it out and save a pass over the keys.
+    """
     export = open_export(spark, root)
     plan = table_plan(export, *table)
     old, new = read_pair(export, plan.schema_name, plan.table_name, plan.column_names)
-    if plan.diff_kind == "keyed":
+    if check_keys and plan.diff_kind == "keyed":
         # A repeated key would pair every old row with every new row of that key.
         dup_old, dup_new = repeated_keys(old, new, plan.key_columns)
         if dup_old or dup_new:

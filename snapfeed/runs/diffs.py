@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfeed.operators import diff as D
+from snapfeed.plans.validate import repeated_keys
 from snapfeed.runs.common import ACCOUNTS, DEVICES, GRANTS, POSTINGS, load_table, source_types
 from snapfeed.sources.export import NEW, OLD
 
@@ -25,13 +26,13 @@ def changed_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def inserted_rows(spark: SparkSession, root: str) -> DataFrame:
     """Accounts whose key is absent from the old snapshot, all columns as in new."""
-    plan, old, new = load_table(spark, root, ACCOUNTS)
+    plan, old, new = load_table(spark, root, ACCOUNTS, check_keys=False)
     return D.inserted(old, new, plan.key_columns)
 
 
 def deleted_rows(spark: SparkSession, root: str) -> DataFrame:
     """Accounts whose key is absent from the new snapshot, in the new columns."""
-    plan, old, new = load_table(spark, root, ACCOUNTS)
+    plan, old, new = load_table(spark, root, ACCOUNTS, check_keys=False)
     return D.deleted(old, new, plan.key_columns)
 
 
@@ -51,14 +52,15 @@ def diff_keyless_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def diff_nullable_key_devices(spark: SparkSession, root: str) -> DataFrame:
-    """Device changes keyed by the nullable unique serial number."""
-    plan, old, new = load_table(spark, root, DEVICES)
-    return D.diff_keyed(old, new, plan.key_columns, plan.compared_columns, source_types(plan))
+    """Device changes keyed by the nullable serial number; repeated serials are paired one by one."""
+    plan, old, new = load_table(spark, root, DEVICES, check_keys=False)
+    return D.diff_keyed(old, new, plan.key_columns, plan.compared_columns, source_types(plan),
+                        keys_repeat=any(repeated_keys(old, new, plan.key_columns)))
 
 
 def read_snapshot_pair(spark: SparkSession, root: str) -> DataFrame:
     """Both sides of the accounts table in the catalog's columns, tagged by side."""
-    plan, old, new = load_table(spark, root, ACCOUNTS)
+    plan, old, new = load_table(spark, root, ACCOUNTS, check_keys=False)
     return (old.select(F.lit(OLD).alias("side"), "*")
             .unionByName(new.select(F.lit(NEW).alias("side"), "*")))
 

@@ -32,7 +32,7 @@ def feed_quarantine_malformed(spark: SparkSession, root: str, out_dir: str | Non
 
 def feed_latest_state(spark: SparkSession, root: str) -> DataFrame:
     """Each account's last operation and resulting values according to the feed."""
-    latest = FD.latest_state(FD.usable_events(open_export(spark, root).feed()))
+    latest = FD.latest_state(FD.usable_events(open_export(spark, root).feed(), deduplicate=False))
     return latest.select("account_id", "last_op", "last_ts_ms", "deleted", "status",
                          "balance", "row_version")
 
@@ -41,7 +41,7 @@ def apply_feed_to_snapshot(spark: SparkSession, root: str, out_dir: str | None =
                            ) -> DataFrame:
     """The new accounts snapshot brought up to date with the feed, written as a table."""
     export = open_export(spark, root)
-    latest = FD.latest_state(FD.usable_events(export.feed()))
+    latest = FD.latest_state(FD.usable_events(export.feed(), deduplicate=False))
     merged = FD.apply_latest(export.new(*ACCOUNTS), latest)
     out = out_dir or scratch_path(spark, "accounts-current")
     write_table(merged, out)

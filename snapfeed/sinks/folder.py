@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def create(spark: SparkSession, path: str) -> None:
+    """Create a folder, with its parents, unless it exists."""
+    fs, p = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names directly inside a folder (none if it does not exist)."""
     fs, p = _fs(spark, path)
@@ -35,8 +41,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def safe_name(text: str) -> str:
-    """A file-name-safe, reversible spelling of any text (``~`` and hex for others)."""
-    return re.sub(r"[^A-Za-z0-9_.\-]", lambda m: "".join(
+    """A file-name-safe, reversible spelling of any text (``~`` and hex for others).
+
+    A leading ``_`` or ``.`` is spelled out too: readers skip such names.
+    """
+    return re.sub(r"^[_.]|[^A-Za-z0-9_.\-]", lambda m: "".join(
         f"~{b:02x}" for b in m.group(0).encode("utf-8")), text)
 
 

@@ -108,7 +108,7 @@ def start_upsert(stream: DataFrame, out: str, checkpoint: str,
     staging = f"{out.rstrip('/')}/_staging"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        latest = FD.latest_state(FD.usable_events(batch))
+        latest = FD.latest_state(FD.usable_events(batch, deduplicate=False))
         commit_batch(latest, f"{out}/changes/batch_id={batch_id}", staging)
 
     return _start(stream, each, checkpoint, available_now)

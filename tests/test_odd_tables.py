@@ -46,7 +46,14 @@ def test_feed_and_journal_jobs_run(spark, odd):
         assert r["new_total"] == r["old_total"] + r["inserted_total"] - r["deleted_total"]
 
 
-def test_keyed_diff_refuses_repeated_keys(spark, odd):
-    from snapfeed.sources.pair import PairError
-    with pytest.raises(PairError, match="repeated key"):
-        diffs.diff_nullable_key_devices(spark, odd)
+def test_no_table_is_left_out_and_repeated_serials_replay(spark, odd):
+    tables = {"accounts", "postings", "grants", "devices"}
+    replay = {r["table_name"]: r for r in checks.replay_verification(spark, odd).collect()}
+    assert set(replay) == tables and replay["devices"]["matches"]
+    counts = Counter()
+    for r in checks.diff_table_counts(spark, odd).collect():
+        counts[r["table_name"]] += r["changes"]
+    assert set(counts) == tables
+    estimates = {r["table_name"]: r["estimate"] for r in analysis.approx_changed_keys(spark, odd).collect()}
+    assert estimates == dict(counts)
+    assert diffs.diff_nullable_key_devices(spark, odd).count() == counts["devices"]
