@@ -8,9 +8,10 @@ Each document picks the k that its own n-grams' estimated frequencies make
 cheapest, and a pair is held to the smaller k of the two.
 
 Groups of copies would make every pair of them a candidate. So documents with
-the same words are joined as one, then each document is compared with the
-smallest id under each of its n-grams, and only pairs that this leaves in
-different components go through the full join. The components are the same as
+the same words are joined as one. Then each document is compared with a few
+others: of the smallest ids under each of its n-grams, those it shares most
+with. All pairs that this leaves in different components go through the full
+join. The components are the same as
 those of all links.
 """
 
@@ -28,11 +29,12 @@ from snapfeed.llm.components import connected_components
 SPACES = r"[\x20\x09-\x0D]+"
 BUCKETS = 1 << 18
 LONGEST_K = 8
+FIRSTS = 3  # smallest ids that a document is compared with ahead of the full join
 COMPARISON = 2  # cost of comparing a candidate, in index rows
 
 
 def words_of(text: Column) -> Column:
-    return F.filter(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SPACES), lambda w: w != "")
+    return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SPACES), "")
 
 
 def shingles_of(words: Column, n: int) -> Column:
@@ -100,10 +102,15 @@ def rare_prefix(shingles: Column, counts, percent: int) -> Column:
     return prefix(shingles)
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, compared in full."""
+def linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough, compared in full.
+
+    Only texts that occur in a pair are cut into n-grams again.
+    """
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared")
-    own = stored(sets.join(wanted, "node", "left_semi").select("node", "shingles"), "sets")
+    own = stored(texts.join(wanted, "node", "left_semi")
+                 .select("node", words_of(F.col("text")).alias("words"))
+                 .select("node", shingles_of(F.col("words"), n).alias("shingles")), "sets")
     full = (pairs.join(own.toDF("a", "x"), "a").join(own.toDF("b", "y"), "b")
             .withColumn("both", F.size(F.array_intersect("x", "y"))))
     return full.where(100 * F.col("both") >= percent * (F.size("x") + F.size("y") - F.col("both"))).select("a", "b")
@@ -140,27 +147,31 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = stored(index.withColumn("first", F.min("node").over(by_gram))
                     .withColumn("last", F.max("node").over(by_gram)).where("first < last").drop("last"), "shared")
 
-    texts = sets.where("id is not null").withColumnRenamed("id", "node").join(classes, ["node", "key"], "left_semi")
+    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
+    closest = Window.partitionBy("b").orderBy(F.desc("n"), "a")
     near_first = stored(shared.where("first < node").groupBy(F.col("first").alias("a"), F.col("node").alias("b"))
-                        .agg(F.count("*").alias("n"), F.min("k").alias("k")).where("n >= least(k, 2)").select("a", "b"), "pairs")
-    links = stored(linked(near_first, texts, percent), "links")
+                        .agg(F.count("*").alias("n"), F.min("k").alias("k")).where("n >= least(k, 2)")
+                        .withColumn("at", F.row_number().over(closest)).where(F.col("at") <= FIRSTS)
+                        .select("a", "b"), "pairs")
+    links = stored(linked(near_first, texts, n, percent), "links")
     groups = stored(connected_components(links), "groups")
 
     by_group = (shared.drop("first").join(groups, "node", "left")
                 .withColumn("component", F.coalesce("component", "node"))
                 .withColumn("low", F.min("component").over(by_gram))
-                .withColumn("high", F.max("component").over(by_gram)).where("low < high").drop("low", "high"))
-    a, b = (by_group.select("gram", *(F.col(c).alias(c + side) for c in ("node", "size", "k", "level", "component")))
+                .withColumn("high", F.max("component").over(by_gram)).where("low < high").drop("low", "high")
+                .withColumn("grams", F.count("*").over(Window.partitionBy("node"))))
+    a, b = (by_group.select("gram", *(F.col(c).alias(c + side) for c in ("node", "size", "k", "level", "component", "grams")))
             for side in ("_a", "_b"))
     k = F.least("k_a", "k_b")
     across = (a.join(b, "gram").where("node_a < node_b and component_a != component_b")
-              .where((F.greatest("level_a", "level_b") <= k)
+              .where((F.greatest("level_a", "level_b") <= k) & (F.least("grams_a", "grams_b") >= k)
                      & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
               .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
               .agg(F.count("*").alias("n"), F.max(k).alias("k")).where("n >= k").select("a", "b"))
     across = stored(across.join(near_first, ["a", "b"], "left_anti"), "pairs")
     if not across.isEmpty():
-        more = stored(linked(across, texts, percent), "links")
+        more = stored(linked(across, texts, n, percent), "links")
         if not more.isEmpty():
             groups = stored(connected_components(more.union(groups.toDF("a", "b"))), "groups")
     named = stored(classes.join(groups, "node", "left")
