@@ -53,7 +53,7 @@ TEMPLATES = [
 
 def words_of(text: Column) -> Column:
     """The words of a text; null and empty texts have none."""
-    return F.filter(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SEPARATORS), lambda w: w != "")
+    return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
 def template_words(text: str) -> list[str]:

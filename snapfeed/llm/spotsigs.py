@@ -36,7 +36,7 @@ def spot_signatures(text: Column, anchors: list[str] | None = None, chain: int =
     without words gets an empty array, and null counts as empty.
     """
     anchors = sorted(set(ANCHORS if anchors is None else anchors))
-    words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
     def of(words: Column) -> Column:
         content = F.filter(words, lambda w: ~w.isin(anchors))
