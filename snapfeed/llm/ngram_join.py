@@ -17,34 +17,73 @@ those of all links.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from hashlib import md5
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from xxhash import xxh64_intdigest
 
-from snapfeed.llm.common import ascii_lower, stored
+from snapfeed.llm.common import stored
 from snapfeed.llm.components import connected_components
 
-SPACES = r"[\x20\x09-\x0D]+"
 BUCKETS = 1 << 18
 LONGEST_K = 8
 FIRSTS = 3  # smallest ids that a document is compared with ahead of the full join
 COMPARISON = 2  # cost of comparing a candidate, in index rows
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def gram_sets(texts: pa.Array, n: int) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Each text's words and the hashes of its distinct word n-grams.
+
+    Words lie between ASCII white space; A-Z count as lower case. A shorter
+    text is one n-gram, a null or empty one has none.
+    """
+    for text in texts.cast(pa.binary()):
+        words = (text.as_py() or b"").lower().split()
+        hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+        count = max(1, len(words) - n + 1) if words else 0
+        grams = np.zeros(count, np.uint64)
+        for k in range(min(n, len(words))):
+            grams = grams * MIX + hashes[k:k + count]
+        yield words, np.unique(grams).view(np.int64)
+
+
+def lists_of(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, arrays)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int64), *arrays])))
+
 
+def words_key(words: list[bytes]) -> bytes:
+    """Equal for texts that differ in white space and case only."""
+    return md5(b" ".join(words), usedforsecurity=False).digest()
 
-def words_of(text: Column) -> Column:
-    return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SPACES), "")
 
+def keyed_sizes(text: Column, n: int) -> Column:
+    """Each text's key and its number of distinct n-grams."""
+    @F.arrow_udf("key binary, n_shingles long")
+    def measure(texts: pa.Array) -> pa.Array:
+        found = [(words_key(words), len(grams)) for words, grams in gram_sets(texts, n)]
+        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.binary()),
+                                           pa.array([f[1] for f in found], pa.int64())], ["key", "n_shingles"])
 
-def shingles_of(words: Column, n: int) -> Column:
-    """Hashes of the distinct n-grams; a shorter text is one n-gram, an empty one none."""
-    grams = F.transform(F.sequence(F.lit(0), F.greatest(F.size(words) - n, F.lit(0))),
-                        lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(n))))
-    return F.when(F.size(words) > 0, F.array_distinct(grams)).otherwise(F.array().cast("array<bigint>"))
+    return measure(text)
 
 
-def bucket_counts(sets: DataFrame) -> np.ndarray:
+def shingles_of(text: Column, n: int) -> Column:
+    """Hashes of each text's distinct n-grams."""
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def shingles(texts: pa.Array) -> pa.Array:
+        return lists_of([grams for _, grams in gram_sets(texts, n)])
+
+    return shingles(text)
+
+
+def bucket_counts(texts: DataFrame, n: int) -> np.ndarray:
     """How many n-grams of all documents fall into each of a fixed number of hash buckets.
 
     An estimate of how common an n-gram is. Any estimate gives a valid order.
@@ -52,12 +91,12 @@ def bucket_counts(sets: DataFrame) -> np.ndarray:
     def count(batches):
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            total += np.bincount(batch.column(0).flatten().to_numpy() & (BUCKETS - 1), minlength=BUCKETS)
+            for _, grams in gram_sets(batch.column(0), n):
+                np.add.at(total, grams & (BUCKETS - 1), 1)
         used = np.flatnonzero(total)
         yield pa.record_batch({"bucket": used, "n": total[used]})
 
-    rows = (sets.select("shingles").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-            .toArrow())
+    rows = texts.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(BUCKETS, np.int64)
     out[rows.column("bucket").to_numpy()] = rows.column("n").to_numpy()
     return out
@@ -78,28 +117,27 @@ def choose_prefix(costs: np.ndarray, need: int) -> int:
     return int(ks[np.argmin(rows * (1 + COMPARISON / ks))])
 
 
-def rare_prefix(shingles: Column, counts, percent: int) -> Column:
-    """The prefix of each set in global order; its length tells the document's k."""
-    @F.arrow_udf(T.ArrayType(T.LongType()))
-    def prefix(lists: pa.Array) -> pa.Array:
+def rare_prefix(text: Column, counts, n: int, percent: int) -> Column:
+    """Each text's key, its set's size, and the set's prefix in global order, whose length tells k."""
+    @F.arrow_udf("key binary, size int, prefix array<bigint>")
+    def prefix(texts: pa.Array) -> pa.Array:
         common = counts.value
         usual = int(np.median(common))
-        values, ends, out = lists.flatten().to_numpy(), lists.offsets.to_numpy(), []
-        ends = ends - ends[0]
-        sizes = [0]
-        for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
-            if a < b:
-                grams = values[a:b]
+        keys, sizes, out = [], [], []
+        for words, grams in gram_sets(texts, n):
+            keys.append(words_key(words))
+            sizes.append(len(grams))
+            if len(grams):
                 often = common[grams & (BUCKETS - 1)]
-                order = np.lexsort((grams, often))
-                need = -(-(b - a) * percent // 100)
+                order = np.argsort(often, kind="stable")  # of equally common ones, by hash
+                need = -(-len(grams) * percent // 100)
                 k = choose_prefix(np.maximum(often[order] - usual, 0) + 1, need)
-                out.append(grams[order[:b - a - need + k]])
-            sizes.append(sizes[-1] + (len(out[-1]) if a < b else 0))
-        flat = np.concatenate(out) if out else np.empty(0, np.int64)
-        return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(flat))
+                grams = grams[order[:len(grams) - need + k]]
+            out.append(grams)
+        return pa.StructArray.from_arrays([pa.array(keys, pa.binary()), pa.array(sizes, pa.int32()), lists_of(out)],
+                                          ["key", "size", "prefix"])
 
-    return prefix(shingles)
+    return prefix(text)
 
 
 def linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -109,8 +147,7 @@ def linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFram
     """
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared")
     own = stored(texts.join(wanted, "node", "left_semi")
-                 .select("node", words_of(F.col("text")).alias("words"))
-                 .select("node", shingles_of(F.col("words"), n).alias("shingles")), "sets")
+                 .select("node", shingles_of(F.col("text"), n).alias("shingles")), "sets")
     full = (pairs.join(own.toDF("a", "x"), "a").join(own.toDF("b", "y"), "b")
             .withColumn("both", F.size(F.array_intersect("x", "y"))))
     return full.where(100 * F.col("both") >= percent * (F.size("x") + F.size("y") - F.col("both"))).select("a", "b")
@@ -128,16 +165,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     integers; other columns are ignored.
     """
     spark = docs.sparkSession
-    words = docs.select(F.col(id_col).cast("long").alias("id"), words_of(F.col(text_col)).alias("words"))
-    sets = words.select("id", F.md5(F.array_join("words", " ")).alias("key"), shingles_of(F.col("words"), n).alias("shingles"))
-    rows = stored(sets.select("id", "key", F.size("shingles").cast("long").alias("n_shingles")), "rows")
+    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
+    rows = stored(texts.select(F.col("node").alias("id"), keyed_sizes(F.col("text"), n).alias("own")).select("id", "own.*"),
+                  "rows")
     classes = stored(rows.where("n_shingles > 0 and id is not null").groupBy("key")
                      .agg(F.min("id").alias("node")), "classes")
 
-    counts = spark.sparkContext.broadcast(bucket_counts(sets))  # of a fixed size
-    prefixes = sets.where("id is not null").select(
-        F.col("id").alias("node"), "key", F.size("shingles").alias("size"),
-        rare_prefix(F.col("shingles"), counts, percent).alias("prefix"))
+    counts = spark.sparkContext.broadcast(bucket_counts(texts.select("text"), n))  # of a fixed size
+    prefixes = (texts.where("node is not null")
+                .select("node", rare_prefix(F.col("text"), counts, n, percent).alias("own")).select("node", "own.*"))
     slack = F.col("size") - overlap_needed(F.col("size"), percent)
     index = (prefixes.join(classes, ["node", "key"], "left_semi").dropDuplicates(["node", "key"])
              .select("node", "size", (F.size("prefix") - slack).cast("int").alias("k"), slack.cast("int").alias("slack"),
@@ -147,7 +183,6 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shared = stored(index.withColumn("first", F.min("node").over(by_gram))
                     .withColumn("last", F.max("node").over(by_gram)).where("first < last").drop("last"), "shared")
 
-    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
     closest = Window.partitionBy("b").orderBy(F.desc("n"), "a")
     near_first = stored(shared.where("first < node").groupBy(F.col("first").alias("a"), F.col("node").alias("b"))
                         .agg(F.count("*").alias("n"), F.min("k").alias("k")).where("n >= least(k, 2)")
