@@ -5,7 +5,8 @@ sets overlap in at least ``need`` n-grams, then for any k up to ``need`` their
 first ``size - need + k`` n-grams share at least k. A longer prefix (larger k)
 costs more index rows but demands more evidence before two sets are compared.
 Each document picks the k that its own n-grams' estimated frequencies make
-cheapest, and a pair is held to the smaller k of the two.
+cheapest, and a pair is held to the smaller k of the two. Where the shared
+n-grams stand tells how many more can follow, which rules out most other pairs.
 
 Groups of copies would make every pair of them a candidate. So documents with
 the same words are joined as one. Then each document is compared with a few
@@ -176,9 +177,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 .select("node", rare_prefix(F.col("text"), counts, n, percent).alias("own")).select("node", "own.*"))
     slack = F.col("size") - overlap_needed(F.col("size"), percent)
     index = (prefixes.join(classes, ["node", "key"], "left_semi").dropDuplicates(["node", "key"])
-             .select("node", "size", (F.size("prefix") - slack).cast("int").alias("k"), slack.cast("int").alias("slack"),
-                     F.posexplode("prefix").alias("at", "gram"))
-             .select("gram", "node", "size", "k", F.greatest(F.lit(1), F.col("at") + 1 - F.col("slack")).alias("level")))
+             .select("node", F.xxhash64("key").alias("version"), "size", (F.size("prefix") - slack).cast("int").alias("k"),
+                     F.posexplode("prefix").alias("at", "gram")))
     by_gram = Window.partitionBy("gram")
     shared = stored(index.withColumn("first", F.min("node").over(by_gram))
                     .withColumn("last", F.max("node").over(by_gram)).where("first < last").drop("last"), "shared")
@@ -196,14 +196,21 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 .withColumn("low", F.min("component").over(by_gram))
                 .withColumn("high", F.max("component").over(by_gram)).where("low < high").drop("low", "high")
                 .withColumn("grams", F.count("*").over(Window.partitionBy("node"))))
-    a, b = (by_group.select("gram", *(F.col(c).alias(c + side) for c in ("node", "size", "k", "level", "component", "grams")))
-            for side in ("_a", "_b"))
+    fields = ("node", "version", "size", "k", "at", "component", "grams")
+    a, b = (by_group.select("gram", *(F.col(c).alias(c + side) for c in fields)) for side in ("_a", "_b"))
     k = F.least("k_a", "k_b")
+    in_prefix = [F.col("at" + x) < F.col("size" + x) - overlap_needed(F.col("size" + x), percent) + k
+                 for x in ("_a", "_b")]
+    # Both sets are in one order, so after the last n-gram they share here, only what follows it can still be shared.
+    most = F.count("*") + F.least(*(F.max(F.col("size" + x) - 1) - F.max("at" + x) for x in ("_a", "_b")))
     across = (a.join(b, "gram").where("node_a < node_b and component_a != component_b")
-              .where((F.greatest("level_a", "level_b") <= k) & (F.least("grams_a", "grams_b") >= k)
+              .where(in_prefix[0] & in_prefix[1] & (F.least("grams_a", "grams_b") >= k)
                      & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
-              .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-              .agg(F.count("*").alias("n"), F.max(k).alias("k")).where("n >= k").select("a", "b"))
+              .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "version_a", "version_b")
+              .agg(F.count("*").alias("n"), F.max(k).alias("k"), most.alias("most"),
+                   F.max(F.col("size_a") + F.col("size_b")).alias("sizes"))
+              .where((F.col("n") >= F.col("k")) & ((100 + percent) * F.col("most") >= percent * F.col("sizes")))
+              .select("a", "b"))
     across = stored(across.join(near_first, ["a", "b"], "left_anti"), "pairs")
     if not across.isEmpty():
         more = stored(linked(across, texts, n, percent), "links")
