@@ -199,8 +199,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     fields = ("node", "version", "size", "k", "at", "component", "grams")
     a, b = (by_group.select("gram", *(F.col(c).alias(c + side) for c in fields)) for side in ("_a", "_b"))
     k = F.least("k_a", "k_b")
-    in_prefix = [F.col("at" + x) < F.col("size" + x) - overlap_needed(F.col("size" + x), percent) + k
-                 for x in ("_a", "_b")]
+    # Similar sets of these two sizes share more than either size alone tells, so shorter prefixes do.
+    need = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent))
+    in_prefix = [F.col("at" + x) < F.col("size" + x) - need + k for x in ("_a", "_b")]
     # Both sets are in one order, so after the last n-gram they share here, only what follows it can still be shared.
     most = F.count("*") + F.least(*(F.max(F.col("size" + x) - 1) - F.max("at" + x) for x in ("_a", "_b")))
     across = (a.join(b, "gram").where("node_a < node_b and component_a != component_b")
