@@ -28,6 +28,8 @@ import logging
 import re
 import time
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -43,6 +45,7 @@ from snapfeed.plans.catalog import (
 )
 from snapfeed.plans.validate import Validation, validate_pairs
 from snapfeed.sinks import folder
+from snapfeed.sinks.bus import Producer, publish
 from snapfeed.sources.export import SnapshotExport
 from snapfeed.sources.pair import read_pair
 
@@ -204,6 +207,36 @@ def run_backfill(spark: SparkSession, root: str, out: str,
     return records
 
 
+def send_backfill(spark: SparkSession, root: str, out: str, make_producer: Callable[[], Producer],
+                  options: BackfillOptions = BackfillOptions(), max_batch_bytes: int = 1_048_576,
+                  retries: int = 8, tables_at_once: int = 4) -> list[dict]:
+    """Send every table's events straight to a bus; the run summary goes to ``out``.
+
+    Tables are sent independently, a few at once. One that is invalid, or has
+    an event the bus refuses, is reported as an error and stops no other. What
+    it sent before stays sent, so consumers may see events of a failed table.
+    """
+    export = SnapshotExport(spark, root)
+
+    def send(plan: TablePlan) -> dict:
+        try:
+            check = validate_pairs(export, [plan])[0]
+            if check.ok:
+                report = publish(table_events(export, plan, options), make_producer, max_batch_bytes, retries=retries)
+                n = report.agg(F.sum("messages")).first()[0] or 0
+                record = _record(plan, SENT if n else NO_DIFFERENCES, n, None)
+            else:
+                record = _record(plan, ERROR, 0, check.message)
+        except Exception as exc:  # one table's failure must not stop the others
+            log.exception("table %s failed", plan.qualified)
+            record = _record(plan, ERROR, 0, f"{type(exc).__name__}: {exc}")
+        _write_record(spark, out, record)
+        return record
+
+    with ThreadPoolExecutor(tables_at_once) as pool:
+        return list(pool.map(send, plans_for_publications(export, options.publications)))
+
+
 def resume_backfill(spark: SparkSession, root: str, out: str,
                     options: BackfillOptions = BackfillOptions()) -> list[dict]:
     """Finish a stopped run in ``out``: keep finished tables, redo the others.

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapfeed.names import qcol
@@ -55,25 +55,26 @@ def null_key_salt(keys: list[str], side: int) -> Column:
     return F.when(any_null(keys), (F.monotonically_increasing_id() + 1) * side).otherwise(0).cast("long")
 
 
-def repeat_number(df: DataFrame, keys: list[str]) -> Column:
-    """0 for the first row of each key, 1 for the second and so on.
+def split_repeated(old: DataFrame, new: DataFrame, keys: list[str]
+                   ) -> tuple[tuple[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]:
+    """Both sides' rows without, and with, a key that several rows of a side hold.
 
-    Rows of one key are ordered by a hash of their values.
+    A key with a NULL part never counts as repeated.
     """
-    values = [qcol(f.name) for f in df.schema.fields if not needs_conversion(f.dataType)]
-    order = Window.partitionBy(*[qcol(k) for k in keys]).orderBy(F.xxhash64(*values))
-    return (F.row_number().over(order) - 1).cast("long")
+    counted = [df.where(~any_null(keys)).groupBy(*[qcol(k) for k in keys]).count() for df in (old, new)]
+    repeated = (counted[0].unionByName(counted[1]).where("count > 1")
+                .select(*[qcol(k) for k in keys]).distinct())
+    once = tuple(df.join(repeated, keys, "left_anti").select(*[qcol(c) for c in df.columns]) for df in (old, new))
+    often = tuple(df.join(repeated, keys, "left_semi").select(*[qcol(c) for c in df.columns]) for df in (old, new))
+    return once, often
 
 
 def _key_names(keys: list[str]) -> list[str]:
     return [f"__k{i}" for i in range(len(keys))]
 
 
-def _keyed_side(df: DataFrame, keys: list[str], name: str, side: int,
-                keys_repeat: bool = False) -> DataFrame:
+def _keyed_side(df: DataFrame, keys: list[str], name: str, side: int) -> DataFrame:
     salt = null_key_salt(keys, side)
-    if keys_repeat:
-        salt = F.when(any_null(keys), salt).otherwise(repeat_number(df, keys))
     return df.select(*[qcol(k).alias(a) for k, a in zip(keys, _key_names(keys))],
                      salt.alias("__salt"), image(df.columns).alias(name))
 
@@ -97,13 +98,17 @@ def diff_keyed(old: DataFrame, new: DataFrame, keys: list[str],
     matched on the key is an update when any ``compare`` column (default: all
     non-key columns) differs; see ``snapfeed.operators.compare``.
     Non-NULL keys must be unique on each side, unless ``keys_repeat`` is set:
-    then the first row of a key meets the first row of that key on the other
-    side, the second the second, and rows left over are inserts or deletes.
+    then rows whose key several rows of either side hold are compared whole, as
+    a multiset, and give inserts and deletes only.
     """
+    if keys_repeat:
+        once, often = split_repeated(old, new, keys)
+        return (diff_keyed(*once, keys, compare, source_types)
+                .unionByName(diff_keyless(*often, source_types).select("op", *_key_out(keys), "before", "after")))
     compare = [c for c in new.columns if c not in keys] if compare is None else compare
     fields = [new.schema[c] for c in compare]
-    o = _keyed_side(old, keys, "before", OLD_SIDE, keys_repeat)
-    n = _keyed_side(new, keys, "after", NEW_SIDE, keys_repeat)
+    o = _keyed_side(old, keys, "before", OLD_SIDE)
+    n = _keyed_side(new, keys, "after", NEW_SIDE)
     joined = o.join(n, _key_names(keys) + ["__salt"], "full_outer")
     b, a = F.col("before"), F.col("after")
     # The filter evaluates the comparison once; the projection then only has

@@ -14,8 +14,8 @@ from snapfeed.operators.compare import (
     comparable, comparable_struct, differs, needs_conversion, value_differs,
 )
 from snapfeed.operators.diff import (
-    _key_names, _keyed_side, _matched, any_null, diff_keyed, image, null_key_salt,
-    repeat_number, signed_counts, NEW_SIDE, OLD_SIDE,
+    _key_names, _keyed_side, _matched, diff_keyed, image, null_key_salt,
+    signed_counts, split_repeated, NEW_SIDE, OLD_SIDE,
 )
 from snapfeed.session import checkpoint_root
 
@@ -248,17 +248,18 @@ def estimated_changes(old: DataFrame, new: DataFrame, keys: list[str], kind: str
     is exact up to hash collisions. Returns one row ``estimate``.
     """
     st = source_types or {}
+    if kind == "keyed" and keys_repeat:
+        once, often = split_repeated(old, new, keys)
+        return (estimated_changes(*once, keys, "keyed", compare, st)
+                .union(estimated_changes(*often, [], "keyless", None, st)).agg(F.sum("estimate").alias("estimate")))
     if kind == "keyed":
         compare = [c for c in new.columns if c not in keys] if compare is None else compare
 
         def side(df: DataFrame, s: int, h: str) -> DataFrame:
             text = F.to_json(comparable_struct(image(compare), [new.schema[c] for c in compare], st),
                              EXACT_JSON)
-            salt = null_key_salt(keys, s)
-            if keys_repeat:
-                salt = F.when(any_null(keys), salt).otherwise(repeat_number(df, keys))
             return df.select(*[qcol(kk).alias(a) for kk, a in zip(keys, _key_names(keys))],
-                             salt.alias("__salt"), F.xxhash64(text).alias(h))
+                             null_key_salt(keys, s).alias("__salt"), F.xxhash64(text).alias(h))
 
         j = side(old, OLD_SIDE, "ho").join(side(new, NEW_SIDE, "hn"),
                                             _key_names(keys) + ["__salt"], "full_outer")

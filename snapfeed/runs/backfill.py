@@ -28,6 +28,24 @@ def backfill_change_feed(spark: SparkSession, root: str,
     return B.read_events(spark, run(spark, root, options)).select(*B.EVENT_COLUMNS)
 
 
+def backfill_from_new_york(spark: SparkSession, root: str) -> DataFrame:
+    """Change events of a database whose wall-clock timestamps are New York time."""
+    return backfill_change_feed(spark, root, B.BackfillOptions(assume_tz="America/New_York"))
+
+
+def backfill_to_bus(spark: SparkSession, root: str, max_batch_bytes: int = MAX_BATCH_BYTES,
+                    retries: int = 8, options: B.BackfillOptions = B.BackfillOptions()) -> DataFrame:
+    """Send each table's events to a bus as soon as they are computed; per-table outcome.
+
+    The bus is a folder producer, as in ``publish_events_bus``.
+    """
+    from snapfeed.sinks.bus import FolderProducer
+
+    out, target = scratch_path(spark, "backfill-sent"), scratch_path(spark, "bus")
+    B.send_backfill(spark, root, out, lambda: FolderProducer(target), options, max_batch_bytes, retries)
+    return B.summary(spark, out)
+
+
 def backfill_run_summary(spark: SparkSession, root: str,
                          options: B.BackfillOptions = B.BackfillOptions()) -> DataFrame:
     """Per selected table: events sent, 'no differences', or the error that stopped it."""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapfeed.functions.images import images_json
 from snapfeed.operators import diff as D
 from snapfeed.plans.validate import repeated_keys
 from snapfeed.runs.common import ACCOUNTS, DEVICES, GRANTS, POSTINGS, load_table, source_types
@@ -43,6 +44,13 @@ def diff_keys_only_grants(spark: SparkSession, root: str) -> DataFrame:
         "op", *plan.key_columns)
 
 
+def grant_change_images(spark: SparkSession, root: str) -> DataFrame:
+    """Grants revoked and added, with the row images as change events carry them."""
+    plan, old, new = load_table(spark, root, GRANTS)
+    return images_json(D.diff_keys_only(old, new, plan.key_columns), plan.types).select(
+        "op", *plan.key_columns, "before_json", "after_json")
+
+
 def diff_keyless_postings(spark: SparkSession, root: str) -> DataFrame:
     """Journal rows added (``c``) and removed (``d``), as a multiset difference."""
     plan, old, new = load_table(spark, root, POSTINGS)
@@ -52,7 +60,7 @@ def diff_keyless_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def diff_nullable_key_devices(spark: SparkSession, root: str) -> DataFrame:
-    """Device changes keyed by the nullable serial number; repeated serials are paired one by one."""
+    """Device changes keyed by the nullable serial number; rows that share a serial are compared whole."""
     plan, old, new = load_table(spark, root, DEVICES, check_keys=False)
     return D.diff_keyed(old, new, plan.key_columns, plan.compared_columns, source_types(plan),
                         keys_repeat=any(repeated_keys(old, new, plan.key_columns)))

@@ -48,6 +48,13 @@ def apply_feed_to_snapshot(spark: SparkSession, root: str, out_dir: str | None =
     return spark.read.parquet(out)
 
 
+def feed_continuity_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Live events that show a lost change: they do not continue their account's known version."""
+    export = open_export(spark, root)
+    events = FD.usable_events(export.feed(), deduplicate=False).dropDuplicates(FD.MESSAGE_KEY)
+    return FD.continuity_gaps(export.new(*ACCOUNTS), events)
+
+
 def feed_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
     """Per bus partition: how late valid events were delivered after their commit."""
     return FD.delivery_lag(open_export(spark, root).feed())

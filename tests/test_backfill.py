@@ -140,3 +140,14 @@ def test_bus_rejects_event_larger_than_a_batch(spark, tmp_dir):
     events = spark.createDataFrame([("x" * 50,)], "value string")
     with pytest.raises(Exception, match="EventTooLarge|exceeds"):
         bus.publish(events, lambda: ListProducer(f"{tmp_dir}/big"), max_batch_bytes=10).collect()
+
+
+@pytest.mark.parametrize("limit,good", [(1_048_576, "sent"), (1, "error")])
+def test_each_table_is_sent_on_its_own(spark, export_dir, tmp_dir, limit, good):
+    target = f"{tmp_dir}/bus-{limit}"
+    B.send_backfill(spark, export_dir, f"{tmp_dir}/sent-{limit}", lambda: bus.FolderProducer(target), OPTIONS, limit)
+    got = {r["table_name"]: r for r in B.summary(spark, f"{tmp_dir}/sent-{limit}").collect()}
+    assert {t: r["outcome"] for t, r in got.items()} == {
+        "good": good, "same": "no differences", "lonely": "error", "grown": "error", "dup": "error"}
+    if good == "sent":
+        assert spark.read.text(target).count() == got["good"]["events"] > 0

@@ -22,11 +22,12 @@ def test_equal_rows_with_a_null_key_part_all_count(spark, parts):
     assert diff_keys_only(rows.repartition(parts), none).where("op = 'd'").count() == 8194
 
 
-def test_repeated_keys_are_paired_one_by_one(spark):
+def test_rows_with_repeated_keys_are_compared_whole(spark):
     old = spark.createDataFrame([(1, "a"), (1, "b"), (1, "c"), (2, "x")], "k int, v string")
     new = spark.createDataFrame([(1, "a"), (1, "d"), (2, "x")], "k int, v string")
     changes = diff_keyed(old, new, ["k"], keys_repeat=True)
-    assert changes.count() <= 3
+    assert sorted((r["op"], r["k"], (r["after"] or r["before"])["v"]) for r in changes.collect()) == [
+        ("c", 1, "d"), ("d", 1, "b"), ("d", 1, "c")]
     assert R.replay_check(old, new, changes).first()["matches"]
 
 
