@@ -5,6 +5,10 @@ components make a balanced binary code: every bit splits the data about in
 half, and near vectors differ in few bits. Codes are cut into short parts, each
 with a hash table of its own. Vectors that agree in any part meet in that table
 and are compared by their original components.
+
+Codes are taken from the centre of all vectors. The nearer a vector is to it,
+the more tables its links need; those too near for any number of tables are all
+compared with each other.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from snapfeed.llm.components import connected_components
 SAMPLE = 10_000  # vectors that the rotations are learned from
 BLOCK = 1500  # most vectors on one side of a comparison
 MISSED = 0.001  # expected share of links at the threshold that no table finds
+MOST_TABLES = 256
 
 
 def learn_rotation(vectors: np.ndarray, seed: int, rounds: int = 30) -> np.ndarray:
@@ -34,15 +39,37 @@ def learn_rotation(vectors: np.ndarray, seed: int, rounds: int = 30) -> np.ndarr
     return turn
 
 
-def plan_tables(rows: int, dim: int, threshold: float) -> tuple[int, int]:
+def tables_needed(radius: np.ndarray, bits: int, threshold: float) -> np.ndarray:
+    """Tables that find a link of a vector this far from the centre with one no farther out.
+
+    Seen from the centre, a link at the threshold spans a wider angle the
+    nearer its ends are, and wider angles need more tables. Infinite where the
+    angle has no bound.
+    """
+    reach = math.sqrt(max(0.0, 2 - 2 * threshold))  # length of such a link
+    bounded = radius > reach
+    angle = np.arcsin(reach / np.where(bounded, radius, np.inf))
+    agree = np.minimum((1 - angle / math.pi) ** bits, 1 - MISSED)
+    return np.where(bounded, np.ceil(math.log(MISSED) / np.log1p(-agree)), np.inf)
+
+
+def plan_tables(radius: np.ndarray, rows: int, dim: int, threshold: float) -> tuple[int, int]:
     """Bits in a code part, and the number of tables, for so many vectors.
 
-    Parts grow with the logarithm of the table, so that a part's bucket stays
-    small; more tables then make up for the links that a longer part misses.
+    ``radius`` has a sample's distances from the centre. Longer parts make
+    smaller buckets, but miss more links, for which more tables make up.
+    Vectors that need more than ``tables`` are to be compared with each other.
     """
-    bits = min(dim, 16, max(6, math.ceil(math.log2(max(rows, 2) / 200))))
-    agree = (1 - math.acos(threshold) / math.pi) ** bits
-    return bits, math.ceil(math.log(MISSED) / math.log(1 - agree))
+    most = min(dim, 16, max(6, math.ceil(math.log2(max(rows, 2) / 200))))
+    plans = []
+    for bits in range(min(6, most), most + 1):
+        need = tables_needed(radius, bits, threshold)
+        inner = need > min(MOST_TABLES, 1 << bits)
+        tables = int(need[~inner].max(initial=0))
+        cost = (np.minimum(need, tables).mean() * (1 + rows / (1 << bits) / BLOCK)
+                + inner.mean() ** 2 * rows / BLOCK)
+        plans.append((cost, bits, tables))
+    return min(plans)[1:]
 
 
 def compare(group: pd.DataFrame, threshold: float, table: int) -> pd.DataFrame:
@@ -123,13 +150,13 @@ def near_vectors(table: DataFrame, id_col: str = "vec_id", vector_col: str = "em
 
 def _links(classes: DataFrame, dim: int, rows: int, threshold: float) -> DataFrame:
     """Link counts and local roots of vectors of one length, from every table."""
-    bits, tables = plan_tables(rows, dim, threshold)
     sample = np.array([r[0] for r in classes.orderBy(F.xxhash64("key")).limit(SAMPLE).select("vector").collect()])
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     centre = sample.mean(axis=0) if rows > 1 else np.zeros(dim)
+    bits, tables = plan_tables(np.linalg.norm(sample - centre, axis=1), rows, dim, threshold)
     per_turn = max(1, dim // bits)
-    turns = np.hstack([learn_rotation(sample - centre, seed)[:, :per_turn * bits]
-                       for seed in range(math.ceil(tables / per_turn))])[:, :tables * bits]
+    turns = np.hstack([np.empty((dim, 0)), *(learn_rotation(sample - centre, seed)[:, :per_turn * bits]
+                                             for seed in range(math.ceil(tables / per_turn)))])[:, :tables * bits]
     weights = 1 << np.arange(bits)
 
     def encode(parts):
@@ -139,8 +166,12 @@ def _links(classes: DataFrame, dim: int, rows: int, threshold: float) -> DataFra
                 unit = unit / np.abs(unit).max(axis=1, keepdims=True)
                 unit /= np.linalg.norm(unit, axis=1, keepdims=True)
                 codes = (((unit - centre) @ turns > 0).reshape(len(unit), tables, bits) @ weights).astype(np.int32)
+                # One more table, with a single bucket, is for vectors that need more tables than there are.
+                codes = np.hstack([codes, np.zeros((len(unit), 1), np.int32)])
+                need = tables_needed(np.linalg.norm(unit - centre, axis=1), bits, threshold)
+                used = np.minimum(need, tables + 1).astype(int)
                 yield pd.DataFrame({"id": part["id"], "label": part["label"], "copies": part["copies"],
-                                    "unit": list(unit), "codes": list(codes)})
+                                    "unit": list(unit), "codes": [c[:n] for c, n in zip(codes, used, strict=True)]})
 
     coded = stored(classes.select("id", "label", "copies", "vector").mapInPandas(
         encode, "id long, label string, copies long, unit array<double>, codes array<int>"), "codes")
@@ -151,7 +182,7 @@ def _links(classes: DataFrame, dim: int, rows: int, threshold: float) -> DataFra
     entries = (coded.select("*", F.posexplode("codes").alias("t", "code")).join(large, ["label", "t", "code"])
                .withColumn("slice", F.pmod(F.xxhash64("id"), F.col("slices")).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-               .select("id", "copies", "unit", "codes", "label", "t", "code",
+               .select("id", "copies", "unit", F.slice("codes", F.lit(1), F.col("t")).alias("codes"), "label", "t", "code",
                        F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"),
                        F.when(F.col("slice") > F.col("other"), 1).otherwise(0).alias("side")))
 

@@ -100,5 +100,27 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert np.mean([got[i].component_id == root[i] for i in range(len(rows))]) > 0.99
 
 
+@pytest.mark.parametrize("common", [0.7, 0.8, 0.9])
+def test_links_of_vectors_with_a_common_direction(spark, common):
+    rng = np.random.default_rng(3)
+    own = rng.normal(size=(1500, 64))
+    own[:, 0] = 0
+    own /= np.linalg.norm(own, axis=1, keepdims=True)
+    turned = rng.normal(size=own.shape)
+    turned[:, 0] = 0
+    turned -= (turned * own).sum(axis=1, keepdims=True) * own
+    turned /= np.linalg.norm(turned, axis=1, keepdims=True)
+    near = (0.935 - common) / (1 - common)  # so that the whole vectors' cosine is 0.935
+    vectors = np.concatenate([own, near * own + np.sqrt(1 - near ** 2) * turned]) * np.sqrt(1 - common)
+    vectors[:, 0] = np.sqrt(common)
+    table = [(i, v.tolist(), 0, "own", 5) for i, v in enumerate(vectors.astype(np.float32))]
+    got = {r.vec_id: r.n_links for r in embeddings.near_vectors(spark.createDataFrame(table, VECTORS)).collect()}
+    unit = vectors.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert links.sum() >= 3000 and all(got[i] <= n for i, n in enumerate(links))
+    assert sum(got.values()) >= 0.995 * links.sum()
+
+
 def test_no_vectors(spark):
     assert embeddings.near_vectors(spark.createDataFrame([], VECTORS)).count() == 0
