@@ -7,6 +7,8 @@ stage's result so that a failure repeats no finished stage.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +20,21 @@ LEAST_CERTAIN = 0.4
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents that are more likely clean than toxic."""
+    """Keep documents that are more likely clean than toxic; all, if too few are labelled to learn from."""
     model = toxicity.train(docs, read_table(spark, folder, "labels"))
+    if not model.trained:
+        warnings.warn("Too few labels to learn toxicity from: all documents are kept", stacklevel=2)
+        return docs
     return docs.where(toxicity.toxicity_of(spark, F.col("text"), model) < 0.5)
 
 
 def drop_unknown_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep documents written in a language that can be told."""
-    found = language.language_of(spark, F.col("text"), language.train(docs))
+    """Keep documents written in a language that can be told; all, if none has a language to learn from."""
+    model = language.train(docs)
+    if not model.languages:
+        warnings.warn("No languages to learn from: all documents are kept", stacklevel=2)
+        return docs
+    found = language.language_of(spark, F.col("text"), model)
     return docs.where((found["lang"] != "und") & (found["score"] >= LEAST_CERTAIN))
 
 

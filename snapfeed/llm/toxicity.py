@@ -132,11 +132,12 @@ class Network:
 class ToxicityModel:
     odds: np.ndarray  # of each slot: log odds of toxic against clean texts, drawn to 0 where rare
     network: Network
+    trained: bool = False  # on toxic and clean texts; if not, scores mean nothing
     known: dict[str, int] = field(default_factory=dict)
     inputs: np.ndarray = field(default_factory=lambda: np.zeros((0, 4), np.float32))
 
     def __getstate__(self):
-        return {"odds": self.odds, "network": self.network, "known": {}, "inputs": np.zeros((0, 4), np.float32)}
+        return {"odds": self.odds, "network": self.network, "trained": self.trained, "known": {}, "inputs": np.zeros((0, 4), np.float32)}
 
     def word_inputs(self, words: list[str]) -> np.ndarray:
         """Of each word: its own odds, and the largest, smallest and mean odds of its letter runs."""
@@ -228,6 +229,8 @@ def learn_toxicity(samples: list[tuple[str, int]], rounds: int = 12, seed: int =
     if not len(windows):
         return model
     y = toxic[half:][owner].astype(np.float32)
+    worded = toxic[:half][[bool(words) for words in texts[:half]]]
+    model.trained = len(set(worded)) == len(set(y)) == 2
     logits = np.where(windows >= 0, model.inputs[windows, 0], -9).max(axis=1)  # at first, the worst word
     p, mean, square, step = model.network.p, {}, {}, 0
     for _ in range(rounds):
