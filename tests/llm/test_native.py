@@ -96,3 +96,28 @@ def test_pairs_equal_brute_force(spark):
     alike = lambda a, b: len({*a} & {*b}) / len({*a} | {*b})
     want = {(i, j) for (a, i), (b, j) in combinations(first.items(), 2) if a and b and alike(a, b) >= 0.7 - 1e-9}
     assert {(r.a, r.b) for r in got} == want and len(got) == len(want)
+
+
+CC = "This work is licensed under a Creative Commons Attribution"
+NOTICES = [
+    (f"{CC}-NonCommercial 4.0 International License.", "cc-by-nc"),
+    (f"{CC}-ShareAlike 4.0 International License.", "cc-by-sa"),
+    (f"{CC}-NonCommercial-ShareAlike 4.0 International License.", "cc-by-nc cc-by-sa"),
+    (f"{CC}-NonCommercial 3.0 Unported License.", "cc-by-nc"),
+    (f"{CC}-ShareAlike 2.5 Generic License.", "cc-by-sa"),
+    (f"{CC} 4.0 International License.", ""),
+    ('Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated '
+     'documentation files (the "Software"), to deal in the Software without restriction, including', "mit"),
+    ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file', "apache-2"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+     "the following conditions are met:", "bsd"),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+     "Public License as published by the Free Software Foundation, either version 3 of the License, or", "gpl"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy", "mpl-2"),
+]
+
+
+def test_official_notices_get_their_own_labels_only(spark, prose):
+    texts = [f"{prose(i, 30)} {notice} {prose(i + 50, 30)}" for i, (notice, _) in enumerate(NOTICES)]
+    got = {r.doc_id: r.labels for r in licenses.find_licenses(table(spark, texts)).collect()}
+    assert [" ".join(got[i]) for i in range(len(texts))] == [labels for _, labels in NOTICES]
