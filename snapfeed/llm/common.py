@@ -43,9 +43,9 @@ def labelled_sample(rows: DataFrame, label: str, text: str, per_label: int) -> l
     each distinct text counts alike however often it was copied.
     """
     rows = rows.select(F.col(text).alias("text"), F.col(label).alias("label")).dropna()
-    counts = rows.groupBy("label").count().collect()  # a row a label
+    counts = rows.groupBy("label").agg(F.countDistinct(F.xxhash64("text")).alias("texts")).collect()  # a row a label
     share = F.lit(0.0)
     for r in counts:
-        share = F.when(F.col("label") == r["label"], min(1.0, per_label / r["count"])).otherwise(share)
+        share = F.when(F.col("label") == r["label"], min(1.0, per_label / r["texts"])).otherwise(share)
     picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-    return sorted(dict.fromkeys((r["text"], r["label"]) for r in picked.collect()))
+    return sorted((r["text"], r["label"]) for r in picked.distinct().collect())

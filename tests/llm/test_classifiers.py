@@ -5,6 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from snapfeed.llm import language, toxicity
+from snapfeed.llm.common import labelled_sample
 
 STEMS = {"en": "thwesand", "de": "schunzei", "fr": "eauxiqlé", "es": "ciónasll"}
 
@@ -71,3 +72,10 @@ def test_gradients_match_differences():
 def test_nothing_to_learn_from():
     model = toxicity.learn_toxicity([])
     assert model.score([None, "a b"]).shape == (2,)
+
+
+def test_copies_take_no_place_in_the_sample(spark):
+    rows = [("copied", "a")] * 3000 + [(f"text {i}", "a") for i in range(400)] + [("other", "b")] * 5
+    sample = labelled_sample(spark.createDataFrame(rows, "text string, label string"), "label", "text", 200)
+    assert len(sample) == len(set(sample)) and ("other", "b") in sample
+    assert 150 < len(sample) < 250
