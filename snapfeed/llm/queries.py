@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfeed.llm import (bpe, embeddings, language, licenses, ngram_join, packing, spotsigs,
-                          token_files, toxicity, warc)
+from snapfeed.llm import (bpe, conversations, embeddings, language, licenses, line_dedup, ngram_join, packing,
+                          periodic_runs, spotsigs, token_files, toxicity, warc)
 from snapfeed.llm.common import in_training_part, read_table
 from snapfeed.session import scratch_path
 
@@ -100,3 +100,42 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", (~in_training_part("doc_id")).alias("held_out"),
                          toxicity.toxicity_of(spark, F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop lines of ten characters or more from all documents but the first that holds them."""
+    found = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its most repeated one, and digests of all runs and of the collapsed text.
+
+    ``docs`` has ``doc_id`` and ``text``.
+    """
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # Compared as exact fractions; of equal ones the first stays.
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), most.alias("most"),
+                         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", "most.start", "most.length", "most.period",
+                    F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+                    "runs_sha256", "collapsed_sha256"))
+
+
+def repair_digests(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """The repair report of each of ``conv_ids`` with a digest of the repaired text.
+
+    A conversation without turns has nothing to repair, and its text is empty.
+    """
+    report, fixed = conversations.repair_conversations(turns)
+    digests = conversations.text_digests(fixed)
+    key = conv_ids.select("conv_id").distinct()
+    for found in (report, digests):
+        found = found.withColumnRenamed("conv_id", "found_id")
+        key = key.join(found, key["conv_id"].eqNullSafe(found["found_id"]), "left").drop("found_id")
+    return key.na.fill(0, [*conversations.COUNTS, "cost"]).na.fill("", ["audit"]).withColumn(
+        "repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)))
