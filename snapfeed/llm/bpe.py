@@ -14,16 +14,17 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapfeed.llm.tokens import PieceEncoder, id_lists, tokenizer_json
+from snapfeed.llm.tokens import TEXTS_AT_ONCE, PieceEncoder, as_bytes, id_lists, tokenizer_json
 
 # The byte-level pre-split: contractions, letters, digits, other signs, spaces.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
@@ -31,7 +32,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 NONE = np.iinfo(np.int64).max
 SIDE_BY_SIDE = 64
 ROWS_AT_ONCE = 2000  # their trees fit a processor's cache
-KNOWN_WORDS = 300_000
+KNOWN_WORDS, KNOWN_PIECES = 100_000, 200_000  # remembered with their ids
+IDS_AT_ONCE = 1_000_000  # decoded together
 
 
 def byte_letters() -> dict[int, str]:
@@ -51,18 +53,24 @@ class SegmentTreeBPE:
         to_byte = {c: b for b, c in letters.items()}
         self.byte_id = np.array([vocab[letters[b]] for b in range(256)], np.int64)
         self.special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        self.pieces = [b""] * (max([*vocab.values(), *self.special.values()]) + 1)
+        pieces = [b""] * (max([*vocab.values(), *self.special.values()]) + 1)
         for word, i in vocab.items():
-            self.pieces[i] = bytes(to_byte[c] for c in word)
+            pieces[i] = bytes(to_byte[c] for c in word)
         for word, i in self.special.items():
-            self.pieces[i] = word.encode()
+            pieces[i] = word.encode()
+        # All tokens' bytes in one array, with each token's place and size there.
+        self.letters = np.frombuffer(b"".join(pieces), np.uint8)
+        self.size = np.array([len(p) for p in pieces], np.int32)
+        self.place = np.cumsum(self.size, dtype=np.int32) - self.size
+        self.spaced = np.array([p.startswith(b" ") for p in pieces])
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int64)
+        self.merged_list = self.merged.tolist()
         self.ranks = {vocab[a] << 32 | vocab[b]: r for r, (a, b) in enumerate(merges)}
         order = sorted(self.ranks)
         self.pair_keys = np.array([*order, NONE], np.int64)
         self.pair_ranks = np.array([*(self.ranks[k] for k in order), NONE], np.int64)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
         self.by_bytes = self.rank(np.repeat(self.byte_id, 256), np.tile(self.byte_id, 256)).reshape(256, 256)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -124,7 +132,7 @@ class SegmentTreeBPE:
         shift = width.bit_length() - 1
         symbol = [*self.byte_id[np.frombuffer(word, np.uint8)].tolist()]
         after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
-        ranks, merged = self.ranks, self.merged.tolist()
+        ranks, merged = self.ranks, self.merged_list
         tree = [NONE] * (2 * width)
 
         def leaf(i: int) -> int:
@@ -172,7 +180,7 @@ class SegmentTreeBPE:
                     out[i] = ids
         return out
 
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, special strings included."""
         split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         cuts, met = [], set()
@@ -187,21 +195,31 @@ class SegmentTreeBPE:
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known, new = {}, met
         words = [w for w in new if w not in self.special]
-        self.known.update(zip(words, self.merge([w.encode() for w in words]), strict=True))
-        self.known.update({s: [i] for s, i in self.special.items()})
+        self.known.update(zip(words, map(as_bytes, self.merge([w.encode() for w in words])), strict=True))
+        self.known.update({s: as_bytes([i]) for s, i in self.special.items()})
         ids = self.known.__getitem__
-        return [list(chain.from_iterable(map(ids, cut))) for cut in cuts]
-
-    def decode(self, ids: list[int]) -> str:
-        """The text of the ids; bytes that are not UTF-8 become U+FFFD."""
-        return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
+        return [np.frombuffer(b"".join(map(ids, cut)), np.uint32) for cut in cuts]
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; bytes that are not UTF-8 become U+FFFD."""
+        out, ends, first = [], lists.offsets.to_numpy(), 0
+        while first < len(lists):
+            after = max(first + 1, int(np.searchsorted(ends, ends[first] + IDS_AT_ONCE, "right")) - 1)
+            ids = lists.values[ends[first]:ends[after]].to_numpy()
+            size = self.size[ids]
+            at = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
+            raw = self.letters[np.repeat(self.place[ids] - at[:-1], size) + np.arange(at[-1])].tobytes()
+            cut = at[ends[first:after + 1] - ends[first]].tolist()
+            out.append(pa.array([raw[a:b].decode("utf-8", "replace") for a, b in pairwise(cut)], pa.string()))
+            first = after
+        found = pa.concat_arrays(out) if out else pa.array([], pa.string())
+        return pc.if_else(lists.is_valid(), found, pa.scalar(None, pa.string()))
 
 
 @lru_cache(maxsize=2)
 def _codec(content: str) -> tuple[SegmentTreeBPE, PieceEncoder]:
     bpe = SegmentTreeBPE(content)
-    return bpe, PieceEncoder(bpe.encode_all, list(bpe.special),
-                             np.array([p.startswith(b" ") for p in bpe.pieces]))
+    return bpe, PieceEncoder(bpe.encode_all, list(bpe.special), bpe.spaced, cache_size=KNOWN_PIECES)
 
 
 def encode_text(spark: SparkSession, text: Column, tokenizer: str | None = None) -> Column:
@@ -210,7 +228,10 @@ def encode_text(spark: SparkSession, text: Column, tokenizer: str | None = None)
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        return id_lists(_codec(content.value)[1].encode(texts.to_pylist()))
+        encoder, encoded = _codec(content.value)[1], []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            encoded += encoder.encode(texts[at:at + TEXTS_AT_ONCE].to_pylist())
+        return id_lists(encoded)
 
     return encode(text)
 
@@ -221,10 +242,6 @@ def decode_ids(spark: SparkSession, ids: Column, tokenizer: str | None = None) -
 
     @F.arrow_udf(T.StringType())
     def decode(lists: pa.Array) -> pa.Array:
-        bpe = _codec(content.value)[0]
-        ends = lists.offsets.to_pylist()
-        parts = list(map(bpe.pieces.__getitem__, lists.values.to_pylist()[:ends[-1]]))
-        return pa.array([b"".join(parts[a:b]).decode("utf-8", "replace") if there else None
-                         for a, b, there in zip(ends, ends[1:], lists.is_valid().to_pylist(), strict=False)], pa.string())
+        return _codec(content.value)[0].decode(lists)
 
     return decode(ids)

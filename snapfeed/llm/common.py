@@ -36,16 +36,33 @@ def in_training_part(id_col: str) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 != 0, F.lit(True))
 
 
-def labelled_sample(rows: DataFrame, label: str, text: str, per_label: int) -> list[tuple[str, object]]:
-    """About ``per_label`` texts of each label, or all where there are fewer.
+def text_key(text: str) -> Column:
+    """A 64-bit hash of a text column; null for null."""
+    return F.when(F.col(text).isNotNull(), F.xxhash64(text)).alias("key")
 
-    Chosen by a hash of the text, so the sample is the same on every run, and
-    each distinct text counts alike however often it was copied.
+
+def labelled_sample(keyed: DataFrame, texts: DataFrame, per_label: int) -> list[tuple[str, object]]:
+    """``per_label`` distinct texts of each label, or all where there are fewer.
+
+    ``keyed`` has a row's ``id``, the ``key`` of its text (``text_key``) and its
+    ``label``; ``texts`` has ``id`` and ``text``. Those with the smallest keys
+    are chosen, so the sample is the same on every run and each text counts once
+    however often it was copied. No text moves before it is chosen.
     """
-    rows = rows.select(F.col(text).alias("text"), F.col(label).alias("label")).dropna()
-    counts = rows.groupBy("label").agg(F.countDistinct(F.xxhash64("text")).alias("texts")).collect()  # a row a label
-    share = F.lit(0.0)
-    for r in counts:
-        share = F.when(F.col("label") == r["label"], min(1.0, per_label / r["texts"])).otherwise(share)
-    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003)
-    return sorted((r["text"], r["label"]) for r in picked.distinct().collect())
+    keyed = keyed.dropna()
+    counts = keyed.groupBy("label").agg(F.count_distinct("key").alias("texts")).collect()  # a row a label
+    # Keys are spread evenly over all 64-bit integers; a few more than needed are cut off below.
+    highest = {r["label"]: min(2**64 - 1, 2**64 * 6 * (per_label + 50) // (5 * r["texts"])) - 2**63 for r in counts if r["texts"]}
+    low = F.lit(False)
+    for label, most in highest.items():
+        low = low | ((F.col("label") == label) & (F.col("key") <= most))
+    found = keyed.where(low).groupBy("label", "key").agg(F.min("id").alias("id")).collect()
+    chosen = [r for label in highest for r in sorted((r for r in found if r["label"] == label), key=lambda r: r["key"])[:per_label]]
+    if not chosen:
+        return []
+    spark = texts.sparkSession
+    wanted = spark.createDataFrame([(r["id"], r["key"]) for r in chosen], texts.select("id", text_key("text")).schema).distinct()
+    rows = (texts.withColumn("key", text_key("text")).join(F.broadcast(wanted.toDF("id", "key")), ["id", "key"], "left_semi")
+            .groupBy("key").agg(F.any_value("text").alias("text")).collect())
+    text_of = {r["key"]: r["text"] for r in rows}
+    return sorted((text_of[r["key"]], r["label"]) for r in chosen)

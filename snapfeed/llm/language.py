@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfeed.llm.common import in_training_part, labelled_sample
+from snapfeed.llm.common import in_training_part, labelled_sample, text_key
 
 # Language codes by family; a language not listed is a family of its own.
 FAMILIES = {
@@ -126,8 +126,10 @@ def learn_languages(samples: list[tuple[str, str]]) -> LanguageModel:
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           per_language: int = SAMPLE) -> LanguageModel:
-    """Learn from at most about ``per_language`` labelled texts of each language, held-out rows excepted."""
-    return learn_languages(labelled_sample(docs.where(in_training_part(id_col)), lang_col, text_col, per_language))
+    """Learn from at most ``per_language`` labelled texts of each language, held-out rows excepted."""
+    rows = docs.where(in_training_part(id_col)).select(
+        F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("label"))
+    return learn_languages(labelled_sample(rows.select("id", text_key("text"), "label"), rows.select("id", "text"), per_language))
 
 
 def language_of(spark: SparkSession, text: Column, model: LanguageModel) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapfeed.llm.common import ascii_lower
+from snapfeed.llm.common import ascii_lower, stored
 
 BLANKS = " \t\n\x0b\f\r"
 
@@ -63,8 +63,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     lines = hashed_lines(rows, min_chars)
     # Two documents have a line exactly if its smallest and largest id differ, which needs no second shuffle.
     often = F.min("id") < F.max("id") if least_docs == 2 else F.count_distinct("id") >= least_docs
-    shared = (lines.groupBy("low", "high").agg(F.min("id").alias("first"), often.alias("often"))
-              .where("often").drop("often"))
+    # Stored, so that Spark can split a line that very many documents hold when it joins.
+    shared = stored(lines.groupBy("low", "high").agg(F.min("id").alias("first"), often.alias("often"))
+                    .where("often").drop("often"), "repeated-lines")
     dropped = (lines.join(shared, ["low", "high"]).where("id > first")
                .groupBy("id", "version").agg(F.collect_set("at").alias("dropped")))
     n_lines = F.char_length("text") - F.char_length(F.replace("text", F.lit("\n"))) + 1

@@ -144,14 +144,16 @@ def rare_prefix(text: Column, counts, n: int, percent: int) -> Column:
 def linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, compared in full.
 
-    Only texts that occur in a pair are cut into n-grams again.
+    Only texts that occur in a pair are cut into n-grams again. The sets of the
+    ``b`` texts go where that of their ``a`` text is, so each moves once a pair.
     """
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "compared")
-    own = stored(texts.join(wanted, "node", "left_semi")
-                 .select("node", shingles_of(F.col("text"), n).alias("shingles")), "sets")
-    full = (pairs.join(own.toDF("a", "x"), "a").join(own.toDF("b", "y"), "b")
-            .withColumn("both", F.size(F.array_intersect("x", "y"))))
-    return full.where(100 * F.col("both") >= percent * (F.size("x") + F.size("y") - F.col("both"))).select("a", "b")
+    def sets(side: str) -> DataFrame:
+        wanted = stored(pairs.select(F.col(side).alias("node")).distinct(), "compared")
+        return texts.join(wanted, "node", "left_semi").select(F.col("node").alias(side), shingles_of(F.col("text"), n).alias(side * 2))
+
+    full = (sets("b").join(pairs, "b").join(sets("a"), "a")
+            .withColumn("both", F.size(F.array_intersect("aa", "bb"))))
+    return full.where(100 * F.col("both") >= percent * (F.size("aa") + F.size("bb") - F.col("both"))).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -169,15 +171,16 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).alias("text"))
     rows = stored(texts.select(F.col("node").alias("id"), keyed_sizes(F.col("text"), n).alias("own")).select("id", "own.*"),
                   "rows")
-    classes = stored(rows.where("n_shingles > 0 and id is not null").groupBy("key")
-                     .agg(F.min("id").alias("node")), "classes")
+    # Texts that share an id are numbered, so that few bytes tell them apart.
+    classes = stored(rows.where("n_shingles > 0 and id is not null").groupBy("key").agg(F.min("id").alias("node"))
+                     .withColumn("version", F.row_number().over(Window.partitionBy("node").orderBy("key"))), "classes")
 
     counts = spark.sparkContext.broadcast(bucket_counts(texts.select("text"), n))  # of a fixed size
     prefixes = (texts.where("node is not null")
                 .select("node", rare_prefix(F.col("text"), counts, n, percent).alias("own")).select("node", "own.*"))
     slack = F.col("size") - overlap_needed(F.col("size"), percent)
-    index = (prefixes.join(classes, ["node", "key"], "left_semi").dropDuplicates(["node", "key"])
-             .select("node", F.xxhash64("key").alias("version"), "size", (F.size("prefix") - slack).cast("int").alias("k"),
+    index = (prefixes.join(classes, ["node", "key"]).dropDuplicates(["node", "key"])
+             .select("node", "version", "size", (F.size("prefix") - slack).cast("int").alias("k"),
                      F.posexplode("prefix").alias("at", "gram")))
     by_gram = Window.partitionBy("gram")
     shared = stored(index.withColumn("first", F.min("node").over(by_gram))

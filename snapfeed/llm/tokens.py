@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 # A space with white space on both sides is the one place where a cut before
 # the space would change how a run of white space is split.
 BLANK_RUN = re.compile(r"\s \s")
-CACHE_SIZE = 1_000_000
+CACHE_SIZE = 1_000_000  # pieces remembered
 TEXTS_AT_ONCE = 200
 
 
@@ -52,6 +52,11 @@ def cut_at_spaces(text: str) -> list[str]:
     return out
 
 
+def as_bytes(ids: list[int] | np.ndarray) -> bytes:
+    """The ids as unsigned 32-bit integers."""
+    return ids.tobytes() if isinstance(ids, np.ndarray) else array("I", ids).tobytes()
+
+
 class PieceEncoder:
     """Encodes texts piece by piece, remembering the ids of pieces it has seen.
 
@@ -61,20 +66,21 @@ class PieceEncoder:
     as one text, and such tokens show where each piece begins.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], Iterable[list[int]]],
-                 special: list[str], starts: np.ndarray, cut: bool = True):
+    def __init__(self, encode_all: Callable[[list[str]], Iterable[list[int] | np.ndarray]],
+                 special: list[str], starts: np.ndarray, cut: bool = True, cache_size: int = CACHE_SIZE):
         self.encode_all, self.special, self.starts, self.cut = encode_all, special, starts, cut
+        self.cache_size = cache_size
         self.known: dict[str, bytes] = {}
 
     def _learn(self, pieces: set[str]) -> None:
         new = pieces.difference(self.known)
-        if len(self.known) + len(new) > CACHE_SIZE:
+        if len(self.known) + len(new) > self.cache_size:
             self.known = {}
             new = pieces
         odd = [x for x in new if not x or x[0].isspace() or " " in x]
         new = list(new.difference(odd))
         for piece, ids in zip(odd, self.encode_all([" " + x for x in odd]), strict=True):
-            self.known[piece] = array("I", ids).tobytes()
+            self.known[piece] = as_bytes(ids)
         if new:
             ids = np.array(next(iter(self.encode_all([" " + " ".join(new)]))), np.uint32)
             begins = (np.flatnonzero(self.starts[ids]) * 4).tolist()
@@ -92,7 +98,7 @@ class PieceEncoder:
             rest = [c[1:] for c in cuts]
             self._learn(set().union(*rest))
             known = self.known.__getitem__
-            out += [array("I", ids).tobytes() + b"".join(map(known, c))
+            out += [as_bytes(ids) + b"".join(map(known, c))
                     for ids, c in zip(first, rest, strict=True)]
         return out
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapfeed.llm.common import in_training_part, labelled_sample
+from snapfeed.llm.common import in_training_part, labelled_sample, text_key
 
 WIDTH, STRIDE = 32, 16  # words in a window, and from one window to the next
 HIDDEN = 8
@@ -28,6 +28,7 @@ GRAMS = 1 << 18
 SAMPLE = 3000  # texts a label that the model learns from
 KNOWN_WORDS = 300_000  # inputs of words kept in memory
 TOGETHER = 4000  # windows scored together
+WORDS_AT_ONCE = 20_000  # words whose letter runs are held together
 
 
 def gram_slots(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -141,13 +142,16 @@ class ToxicityModel:
 
     def word_inputs(self, words: list[str]) -> np.ndarray:
         """Of each word: its own odds, and the largest, smallest and mean odds of its letter runs."""
-        slots, begins = gram_slots([w.encode("utf-8", "replace") for w in words])
-        odds = self.odds[slots]
-        own = odds[begins].copy()
-        odds[begins] = 0
-        size = np.diff([*begins, len(odds)])
-        return np.stack([own, np.maximum.reduceat(odds, begins), np.minimum.reduceat(odds, begins),
-                         np.add.reduceat(odds, begins) / size], axis=1).astype(np.float32)
+        out = []
+        for at in range(0, len(words), WORDS_AT_ONCE):
+            slots, begins = gram_slots([w.encode("utf-8", "replace") for w in words[at:at + WORDS_AT_ONCE]])
+            odds = self.odds[slots]
+            own = odds[begins].copy()
+            odds[begins] = 0
+            size = np.diff([*begins, len(odds)])
+            out.append(np.stack([own, np.maximum.reduceat(odds, begins), np.minimum.reduceat(odds, begins),
+                                 np.add.reduceat(odds, begins) / size], axis=1).astype(np.float32))
+        return np.concatenate([np.zeros((0, 4), np.float32), *out])
 
     def numbered(self, texts: list[list[str]]) -> list[np.ndarray]:
         """Each text's words as rows of ``inputs``."""
@@ -161,10 +165,11 @@ class ToxicityModel:
         find = self.known.__getitem__
         return [np.fromiter(map(find, t), np.int64, len(t)) for t in texts]
 
-    def windows(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """All windows of the texts as word numbers, -1 where a text is shorter; and whose they are."""
+    @staticmethod
+    def windows(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """All windows of the numbered texts, -1 where a text is shorter; and whose they are."""
         rows, owner = [], []
-        for i, ids in enumerate(self.numbered(texts)):
+        for i, ids in enumerate(texts):
             if not len(ids):
                 continue
             if len(ids) <= WIDTH:
@@ -194,19 +199,32 @@ class ToxicityModel:
             group.append(split_words(text or ""))
             held += len(group[-1])
             if held > 200_000 or i == len(texts) - 1:  # bounds memory; texts stay whole
-                windows, owner = self.windows(group)
+                windows, owner = self.windows(self.numbered(group))
                 np.maximum.at(out, first + owner, sigmoid(self.logits(windows).astype(np.float64)))
                 group, first, held = [], i + 1, 0
         return out
 
 
-def gram_odds(texts: list[list[str]], toxic: np.ndarray) -> np.ndarray:
-    """Log odds of each slot, from the number of toxic and clean texts that have it."""
+def gram_odds(texts: list[np.ndarray], toxic: np.ndarray, words: list[str]) -> np.ndarray:
+    """Log odds of each slot, from the number of toxic and clean texts that have it.
+
+    ``texts`` holds each text's words as numbers of ``words``.
+    """
+    slots, size = [], []
+    for at in range(0, len(words), WORDS_AT_ONCE):
+        part, begins = gram_slots([w.encode("utf-8", "replace") for w in words[at:at + WORDS_AT_ONCE]])
+        slots.append(part.astype(np.int32))
+        size.append(np.diff([*begins, len(part)]))
     seen = np.zeros((2, GRAMS))
-    for words, label in zip(texts, toxic, strict=True):
-        if words:
-            slots, _ = gram_slots([w.encode("utf-8", "replace") for w in set(words)])
-            seen[int(label), np.unique(slots)] += 1
+    if slots:
+        slots, size = np.concatenate(slots), np.concatenate(size)
+        begins = np.cumsum(size) - size
+    for ids, label in zip(texts, toxic, strict=True):
+        if len(ids):
+            own = np.unique(ids)
+            n = size[own]
+            inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+            seen[int(label), np.unique(slots[np.repeat(begins[own], n) + inside])] += 1
     n = np.maximum(1, [np.sum(toxic == 0), np.sum(toxic == 1)])[:, None]
     share = (seen + 0.5) / (n + 1)
     total = seen.sum(axis=0)
@@ -221,15 +239,20 @@ def learn_toxicity(samples: list[tuple[str, int]], rounds: int = 12, seed: int =
     """
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(samples))
-    texts = [split_words(samples[i][0]) for i in order]
+    number: dict[str, int] = {}
+    texts = []
+    for i in order:  # one text's words at a time, as strings take far more memory than numbers
+        words = split_words(samples[i][0])
+        texts.append(np.array([number.setdefault(w, len(number)) for w in words], np.int32))
     toxic = np.array([int(samples[i][1]) for i in order], np.int64)
     half = len(texts) // 2
-    model = ToxicityModel(gram_odds(texts[:half], toxic[:half]), Network(4, seed))
+    model = ToxicityModel(gram_odds(texts[:half], toxic[:half], list(number)), Network(4, seed))
+    model.known, model.inputs = number, model.word_inputs(list(number))
     windows, owner = model.windows(texts[half:])
     if not len(windows):
         return model
     y = toxic[half:][owner].astype(np.float32)
-    worded = toxic[:half][[bool(words) for words in texts[:half]]]
+    worded = toxic[:half][[len(ids) > 0 for ids in texts[:half]]]
     model.trained = len(set(worded)) == len(set(y)) == 2
     logits = np.where(windows >= 0, model.inputs[windows, 0], -9).max(axis=1)  # at first, the worst word
     p, mean, square, step = model.network.p, {}, {}, 0
@@ -253,10 +276,10 @@ def learn_toxicity(samples: list[tuple[str, int]], rounds: int = 12, seed: int =
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           label_col: str = "toxic", per_label: int = SAMPLE) -> ToxicityModel:
-    """Learn from at most about ``per_label`` texts of each label, held-out rows excepted."""
-    rows = (docs.select(id_col, text_col).where(in_training_part(id_col))
-            .join(labels.select(id_col, label_col).where(F.col(label_col).isin(0, 1)), id_col))
-    return learn_toxicity(labelled_sample(rows, label_col, text_col, per_label))
+    """Learn from at most ``per_label`` texts of each label, held-out rows excepted."""
+    texts = docs.where(in_training_part(id_col)).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    marks = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).where(F.col("label").isin(0, 1))
+    return learn_toxicity(labelled_sample(texts.select("id", text_key("text")).join(marks, "id"), texts, per_label))
 
 
 def toxicity_of(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:

@@ -1,11 +1,12 @@
 """Language and toxicity models on held-out texts of invented words."""
 import random
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from snapfeed.llm import language, toxicity
-from snapfeed.llm.common import labelled_sample
+from snapfeed.llm.common import labelled_sample, text_key
 
 STEMS = {"en": "thwesand", "de": "schunzei", "fr": "eauxiqlé", "es": "ciónasll"}
 
@@ -74,8 +75,22 @@ def test_nothing_to_learn_from():
     assert model.score([None, "a b"]).shape == (2,)
 
 
-def test_copies_take_no_place_in_the_sample(spark):
-    rows = [("copied", "a")] * 3000 + [(f"text {i}", "a") for i in range(400)] + [("other", "b")] * 5
-    sample = labelled_sample(spark.createDataFrame(rows, "text string, label string"), "label", "text", 200)
-    assert len(sample) == len(set(sample)) and ("other", "b") in sample
-    assert 150 < len(sample) < 250
+def test_the_sample_is_bounded_and_copies_take_no_place_in_it(spark):
+    texts = ["copied"] * 3000 + [f"text {i}" for i in range(4000)] + ["other"] * 5 + [None]
+    labels = ["a"] * 7000 + ["b"] * 6
+    docs = spark.createDataFrame([(i // 2, t, k) for i, (t, k) in enumerate(zip(texts, labels, strict=True))],
+                                 "id long, text string, label string")
+    sample = labelled_sample(docs.select("id", text_key("text"), "label"), docs, 200)
+    assert len(sample) == len(set(sample)) == 201 and ("other", "b") in sample
+    assert all(t.startswith(("text", "copied")) for t, k in sample if k == "a")
+
+
+def test_held_out_rows_are_not_learned_from(spark, prose):
+    """Held-out rows say the opposite of all others, so learning from them would show."""
+    bad = "grubzak"  # made up for this test
+    held_out = lambda i: zlib.crc32(str(i).encode()) % 5 == 0
+    rows = [(i, prose(i, 40) + f" {bad}" * (i % 2), int((i % 2 == 1) != held_out(i))) for i in range(800)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    model = toxicity.train(docs, spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int"))
+    scores = model.score([r[1] for r in rows if held_out(r[0])])
+    assert np.mean([(s >= 0.5) == (r[0] % 2 == 1) for s, r in zip(scores, filter(lambda r: held_out(r[0]), rows), strict=True)]) > 0.95

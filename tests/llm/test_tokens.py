@@ -54,7 +54,8 @@ def test_ids_that_are_not_text_decode_like_the_library(library):
     rng = random.Random(5)
     for _ in range(300):
         ids = [rng.randrange(50_257) for _ in range(8)]
-        assert codec.decode(ids) == library.decode(ids, skip_special_tokens=False)
+        found = codec.decode(pa.array([ids, None, []], pa.list_(pa.int32()))).to_pylist()
+        assert found == [library.decode(ids, skip_special_tokens=False), None, ""]
 
 
 def test_packing_covers_each_id_once_in_power_of_two_pieces(spark, library, odd_texts):
