@@ -32,7 +32,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 NONE = np.iinfo(np.int64).max
 SIDE_BY_SIDE = 64
 ROWS_AT_ONCE = 2000  # their trees fit a processor's cache
-KNOWN_WORDS, KNOWN_PIECES = 100_000, 200_000  # remembered with their ids
+KNOWN_WORDS, KNOWN_PIECES = 300_000, 600_000  # remembered with their ids
 IDS_AT_ONCE = 1_000_000  # decoded together
 
 

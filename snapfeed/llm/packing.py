@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from snapfeed.llm.tokens import library_encoder, tokenizer_json
 from snapfeed.session import scratch_path
 
+ROWS_AT_ONCE = 1000  # documents whose ids are in memory together
 
 def piece_lengths(n: int, longest: int) -> list[int]:
     """Power-of-two lengths, falling, that add up to n; none above ``longest``."""
@@ -50,7 +51,8 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         encoder = library_encoder(content.value)
         end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        parts = (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE))
+        for batch in parts:
             rows, start, ids, total = [], [], [], []
             for i, encoded in enumerate(encoder.encode(batch.column(1).to_pylist())):
                 encoded += end

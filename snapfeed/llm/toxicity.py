@@ -28,6 +28,7 @@ GRAMS = 1 << 18
 SAMPLE = 3000  # texts a label that the model learns from
 KNOWN_WORDS = 300_000  # inputs of words kept in memory
 TOGETHER = 4000  # windows scored together
+TEXTS_AT_ONCE = 1000  # texts held as strings together
 WORDS_AT_ONCE = 20_000  # words whose letter runs are held together
 
 
@@ -288,6 +289,7 @@ def toxicity_of(spark: SparkSession, text: Column, model: ToxicityModel) -> Colu
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(texts.to_pylist()))
+        parts = [shared.value.score(texts[at:at + TEXTS_AT_ONCE].to_pylist()) for at in range(0, len(texts), TEXTS_AT_ONCE)]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
 
     return score(text)
