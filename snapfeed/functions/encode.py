@@ -22,6 +22,8 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 # Text patterns accepted by the parsers below.
 DATE_RE = r"^\d{4}-\d{2}-\d{2}$"
 TIME_RE = r"^(\d{2}):(\d{2}):(\d{2})(?:\.(\d+))?$"
+CLOCK_RE = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d"  # times that a clock shows
+STRICT_DIGITS = r"^\d+$"
 TIMETZ_RE = r"^(\d{2}:\d{2}:\d{2})(?:\.(\d+))?(Z|[+-]\d{2}(?::\d{2}(?::\d{2})?)?)?$"
 # Lenient timestamp text: date, space or T, time, optional fraction of any
 # length, optional trailing Z or +HH:MM that is discarded rather than applied.
@@ -67,7 +69,7 @@ def time_since_midnight(c: Column, precision: int | None = None) -> Column:
 
     NULL for any other text and for times that no clock shows.
     """
-    ok = c.rlike(TIME_RE) & c.rlike(r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d")
+    ok = c.rlike(TIME_RE) & c.rlike(CLOCK_RE)
     secs = (F.regexp_extract(c, TIME_RE, 1).cast("long") * 3600
             + F.regexp_extract(c, TIME_RE, 2).cast("long") * 60
             + F.regexp_extract(c, TIME_RE, 3).cast("long"))
@@ -84,9 +86,10 @@ def zoned_time_text(c: Column) -> Column:
 
     The fraction is padded or cut to six digits and left out when it is zero.
     ``Z`` and ``+00`` become ``+00:00``, ``-05`` becomes ``-05:00``, offset
-    seconds are dropped, and no offset in gives none out.
+    seconds are dropped, and no offset in gives none out. NULL for any other
+    text and for times that no clock shows.
     """
-    ok = c.rlike(TIMETZ_RE)
+    ok = c.rlike(TIMETZ_RE) & c.rlike(CLOCK_RE)
     hms = F.regexp_extract(c, TIMETZ_RE, 1)
     frac6 = F.rpad(F.substr(F.regexp_extract(c, TIMETZ_RE, 2), F.lit(1), F.lit(6)), 6, "0")
     off = F.regexp_extract(c, TIMETZ_RE, 3)
@@ -184,13 +187,16 @@ def micros_iso_utc(us: Column) -> Column:
 
 
 def instant_text(c: Column, dtype: T.DataType = T.TimestampType(), assume_tz: str = "UTC") -> Column:
-    """A zoned timestamp as UTC ISO text; a wall clock is first read in ``assume_tz``."""
+    """A zoned timestamp as UTC ISO text; a wall clock is first read in ``assume_tz``.
+
+    Text without a date is no timestamp and gives NULL.
+    """
     if isinstance(dtype, T.TimestampType):
         return F.when(c.isNotNull(), micros_iso_utc(F.unix_micros(c)))
     if isinstance(dtype, T.StringType):
         zoned = c.try_cast("timestamp")
         day = F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), c.try_cast("timestamp_ntz"))
-        us = F.when(c.rlike(r":.*(Z|[+-]\d{2}(:?\d{2})?)$"), F.unix_micros(zoned)).otherwise(
+        us = F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}.*:.*(Z|[+-]\d{2}(:?\d{2})?)$"), F.unix_micros(zoned)).otherwise(
             wall_clock_micros(wall_clock_in_zone(F.coalesce(parse_ts_text(c), day), assume_tz)))
         return F.when(us.isNotNull(), micros_iso_utc(us))
     return F.when(c.isNotNull(), micros_iso_utc(

@@ -157,17 +157,18 @@ def backfill_table(spark: SparkSession, export: SnapshotExport, plan: TablePlan,
         return _record(plan, ERROR, 0, f"{type(exc).__name__}: {exc}")
 
 
-def run_backfill(spark: SparkSession, root: str, out: str,
+def run_backfill(spark: SparkSession, root: str | SnapshotExport, out: str,
                  options: BackfillOptions = BackfillOptions(),
                  plans: list[TablePlan] | None = None,
                  stop_after: int | None = None) -> list[dict]:
     """Backfill every table of ``options.publications`` into ``out``; resumable.
 
-    ``plans`` overrides the publication selection (one named table, say).
+    ``root`` is an export's folder or any other source of both snapshots, such
+    as ``CatalogTables``. ``plans`` overrides the publication selection (one named table, say).
     ``stop_after`` ends the run after that many tables were processed in this
     call, as an operator stopping a long run would.
     """
-    export = SnapshotExport(spark, root)
+    export = root if isinstance(root, SnapshotExport) else SnapshotExport(spark, root)
     run_id = uuid.uuid4().hex[:12]
     started = datetime.now(timezone.utc)
     t0 = time.monotonic()

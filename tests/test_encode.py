@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapfeed.functions import encode as E
-from snapfeed.functions.images import encode_image, parse_image
+from snapfeed.functions.images import encode_image, encode_value, parse_image
 
 
 def one(spark, fn, value, dtype="string"):
@@ -100,3 +100,12 @@ def test_observed_units_are_opt_in(spark):
     got = df.select(F.to_json(fixed).alias("a"), F.to_json(per_value).alias("b")).collect()
     assert [json.loads(r["a"])["t"] for r in got] == [1755871200120000, 1755871200000000]
     assert [json.loads(r["b"])["t"] for r in got] == [1755871200120, 1755871200000000]
+
+
+def test_text_that_is_no_time_or_timestamp_stays_as_it_was(spark):
+    rows = [("25:99:99+00", "10:00:00Z"), ("24:00:00Z", "10:00:00+02"), ("10:00:00Z", "2026-05-01 10:00:00+02")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    got = df.select(F.to_json(F.struct(
+        encode_value(F.col("a"), T.StringType(), "timetz").alias("a"),
+        encode_value(F.col("b"), T.StringType(), "timestamptz").alias("b"))).alias("j")).collect()
+    assert [tuple(json.loads(r.j).values()) for r in got] == [*rows[:2], ("10:00:00+00:00", "2026-05-01T08:00:00Z")]
