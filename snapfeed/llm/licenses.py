@@ -2,14 +2,12 @@
 
 Each template is a set of words. A block of text (as many consecutive words as
 the template has) matches when it holds at least ``threshold`` of that set.
-Three filters leave few blocks to compare, and lose none:
+Two filters leave few blocks to compare, and lose none:
 
 - prefix: with the template's words ordered from rare to frequent over all
   documents, a matching block must hold one of the first few, so only blocks
   around those words are looked at;
-- length: a text with fewer words than must match has no matching block;
-- position: a block whose rarest shared word stands at place i of the order can
-  share no more than the words from i on.
+- length: a text with fewer words than must match has no matching block.
 
 All steps are built-in column functions, without a shuffle of any text.
 """
@@ -46,14 +44,12 @@ TEMPLATES = [
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of "
             "the GNU General Public License as published by the Free Software Foundation"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    # Up to where versions and countries differ.
-    ("cc-by-nc", "licensed under a Creative Commons Attribution NonCommercial"),
-    ("cc-by-sa", "licensed under a Creative Commons Attribution ShareAlike"),
+    # Related licenses differ in one word, so these are short enough for every word to be needed.
+    ("cc-by-nc", "Creative Commons Attribution NonCommercial"),
+    ("cc-by-sa", "Creative Commons Attribution ShareAlike"),
+    ("cc-by-sa", "Attribution NonCommercial ShareAlike"),
 ]
 
-# Words that alone tell a notice from those of related licenses: no block matches without them.
-TELLING = {"cc-by-nc": "noncommercial", "cc-by-sa": "sharealike"}
-
 
 def words_of(text: Column) -> Column:
     """The words of a text; null and empty texts have none."""
@@ -81,14 +77,12 @@ def _places(words: Column, phrase: str) -> Column:
     return F.filter(F.sequence(F.lit(0), F.size(words) - 1), same)
 
 
-def _best_block(words: Column, rare_first: list[str], size: int, least: int, telling: str | None) -> Column:
+def _best_block(words: Column, rare_first: list[str], size: int, least: int) -> Column:
     """The largest share of the template's words in any block of ``size`` words, or 0.
 
-    Only blocks around a word of the prefix are compared, and only they can match.
-    A telling word is the whole prefix, since each block must hold it.
-    """
+    Only blocks around a word of the prefix are compared, and only they can match.    """
     n = len(rare_first)
-    prefix = [telling] if telling in rare_first else rare_first[:n - least + 1]
+    prefix = rare_first[:n - least + 1]
     spots = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: F.get(words, i).isin(prefix))
     starts = F.array_distinct(F.flatten(F.transform(
         spots, lambda i: F.sequence(F.greatest(i - size + 1, F.lit(0)), i))))
@@ -122,8 +116,7 @@ def find_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.struct(*(c.alias(label) for label, c in phrases.items())).alias("phrases"),
         F.filter(F.array(*(
             F.struct(F.lit(label).alias("label"), _best_block(
-                w, sorted(s, key=lambda x: (counts[x], x)), size, math.ceil(threshold * len(s)),
-                TELLING.get(label)).alias("share"))
+                w, sorted(s, key=lambda x: (counts[x], x)), size, math.ceil(threshold * len(s))).alias("share"))
             for label, s, size in sets)), lambda x: x["share"].isNotNull()).alias("blocks"))
     by_phrase = F.filter(F.array(*(
         F.when(F.size(F.col("phrases")[label]) > 0, F.lit(label)) for label in PHRASES)), lambda x: x.isNotNull())

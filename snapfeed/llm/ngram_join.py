@@ -232,9 +232,19 @@ def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         n: int = 5, percent: int = 80) -> DataFrame:
     """The documents, with one of each group of near copies: that with the smallest id.
 
-    Of rows that repeat an id one stays. Rows without an id all stay.
+    Different texts that share an id, or have none, count as documents of their
+    own, so none is lost without a copy that stays. Of rows that repeat both id
+    and text one stays. Null, empty and blank texts stay, one for each id.
     """
-    groups = similar_documents(docs, id_col, text_col, n, percent)
-    kept = stored(groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct(), "kept")
-    return (docs.join(kept, id_col, "left_semi").dropDuplicates([id_col])
-            .unionByName(docs.where(F.col(id_col).isNull())).select(docs.columns))
+    own_id, text = F.col(id_col).cast("long"), F.col(text_col)
+    keyed = docs.withColumn("__text", F.xxhash64(text_col))
+    # Ids that stand for several texts; usually none.
+    shared = stored(keyed.where(own_id.isNotNull()).groupBy(own_id.alias("__id"))
+                    .agg(F.min("__text").alias("__first"), F.max("__text").alias("__last"))
+                    .where("__first < __last").drop("__last"), "shared-ids")
+    alone = F.col("__first").isNull() | (F.col("__first") == F.col("__text"))
+    named = keyed.join(shared, own_id == F.col("__id"), "left").withColumn(
+        "__own", F.when(own_id.isNotNull() & alone, own_id).otherwise(F.xxhash64(own_id, F.lit(id_col), "__text")))
+    groups = similar_documents(named.select("__own", text.alias("text")), "__own", "text", n, percent)
+    kept = stored(groups.where("__own = component_id").select("__own").distinct(), "kept")
+    return named.join(kept, "__own", "left_semi").dropDuplicates(["__own"]).select(docs.columns)

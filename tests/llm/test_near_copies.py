@@ -124,3 +124,15 @@ def test_links_of_vectors_with_a_common_direction(spark, common):
 
 def test_no_vectors(spark):
     assert embeddings.near_vectors(spark.createDataFrame([], VECTORS)).count() == 0
+
+
+def test_only_texts_with_a_copy_go(spark, prose):
+    near = lambda seed, k: prose(seed, 60) + f" ending {k}"
+    rows = [(1, near(1, 0)), (2, near(1, 1)), (2, prose(2)), (3, prose(3)), (3, prose(3)), (None, near(1, 2)), (None, prose(4)),
+            (5, None), (6, ""), (7, near(7, 1)), (7, near(7, 2))]
+    docs = spark.createDataFrame([(*r, "own") for r in rows], "doc_id long, text string, node string")
+    kept = [(r.doc_id, r.text) for r in ngram_join.without_near_copies(docs).collect()]
+    own = {(2, prose(2)), (3, prose(3)), (None, prose(4)), (5, None), (6, "")}
+    assert own < set(kept) and len(kept) == len(own) + 2
+    assert sum(t is not None and t.startswith(prose(1, 60)) for _, t in kept) == 1
+    assert sum(t is not None and t.startswith(prose(7, 60)) for _, t in kept) == 1
