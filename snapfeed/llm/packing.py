@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapfeed.llm.tokens import library_encoder, tokenizer_json
+from snapfeed.llm.tokens import CACHE_SIZE, library_encoder, tokenizer_json
 from snapfeed.session import scratch_path
 
 ROWS_AT_ONCE = 1000  # documents whose ids are in memory together
@@ -30,13 +30,16 @@ def piece_lengths(n: int, longest: int) -> list[int]:
 
 def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    tokenizer: str | None = None, end_id: int = 1, longest: int = 2048,
-                   folder: str | None = None) -> DataFrame:
+                   folder: str | None = None, cache_size: int = CACHE_SIZE) -> DataFrame:
     """Write the sequences by length under ``folder`` and return them.
 
     Columns: the document's id, ``start`` (tokens of the document before this
     piece), ``ids`` (little-endian unsigned 32-bit integers), ``doc_tokens``
     (with the end id), ``sequence_id``, ``offset`` (always 0) and ``length``.
 
+    Each task remembers the ids of up to ``cache_size`` pieces of text; fewer
+    save memory and cost time.
+
     A null or empty text is a document of just the end id. Repeated rows are
     packed each on its own, a null id stays null, and other columns are
     ignored. An empty table gives no sequences.
@@ -48,7 +51,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = library_encoder(content.value)
+        encoder = library_encoder(content.value, cache_size)
         end = np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 33
         parts = (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE))

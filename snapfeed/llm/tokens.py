@@ -106,8 +106,8 @@ class PieceEncoder:
 _encoders: dict[int, PieceEncoder] = {}
 
 
-def library_encoder(content: str) -> PieceEncoder:
-    """This process's encoder for a tokenizer file's content."""
+def library_encoder(content: str, cache_size: int = CACHE_SIZE) -> PieceEncoder:
+    """This process's encoder for a tokenizer file's content, remembering at most ``cache_size`` pieces."""
     if hash(content) not in _encoders:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -124,6 +124,7 @@ def library_encoder(content: str) -> PieceEncoder:
             [t["content"] for t in spec.get("added_tokens", [])],
             np.array([(tokenizer.id_to_token(i) or "").startswith("\u0120")
                       for i in range(tokenizer.get_vocab_size())]), cut)
+    _encoders[hash(content)].cache_size = cache_size
     return _encoders[hash(content)]
 
 
