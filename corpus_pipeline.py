@@ -45,7 +45,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut the documents into power-of-two sequences of token ids."""
-    return packing.pack_documents(docs)
+    # Executors still hold memory of the stages before, so this one takes less.
+    return packing.pack_documents(docs, cache_size=300_000)
 
 
 STAGES = [

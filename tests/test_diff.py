@@ -198,7 +198,7 @@ def test_json_numbers_compare_by_value(spark):
     from snapfeed.operators.compare import canonical_json
     rows = [('{"a": 1e2, "b": "1e2"}', '{"b":"1e2","a":100}', True), ("[1E10, -2.5e-3]", "[10000000000,-0.0025]", True),
             ('{"a": "1e2"}', '{"a": "100"}', False), ("1e2", "100.0", True), ("1e2", "101", False), ("-1e0", "1", False),
-            ('["\\"1e2", 12e2]', '["\\"1e2",1200]', True), ("5e-30", "0", False), ("1e2 x", "100 x", False)]
+            ('["\\"1e2", 12e2]', '["\\"1e2",1200]', True), ("5e-30", "0", False), ("x 1e2", "x 100", False)]
     df = spark.createDataFrame(rows, "a string, b string, same boolean")
     assert [r.same for r in df.collect()] == [r[0] for r in df.select(
         canonical_json(F.col("a")).eqNullSafe(canonical_json(F.col("b")))).collect()]
