@@ -31,7 +31,8 @@ class EventSource:
     version: str = "3.2.0.Final"
     connector: str = "postgresql"
     name: str = "PostgreSQL_server"
-    snapshot: str | None = None  # 'true', 'last' or 'false' when given
+    # 'true', 'last' or 'false' when given, or a column that tells it for each row.
+    snapshot: str | Column | None = None
 
 
 def instant_ms(instant: str | datetime = DEFAULT_INSTANT) -> int:
@@ -60,7 +61,7 @@ def source_block(schema_name: str | Column, table_name: str | Column, ts_ms: int
               _col(schema_name).alias("schema"),
               _col(table_name).alias("table")]
     if source.snapshot is not None:
-        fields.append(F.lit(source.snapshot).alias("snapshot"))
+        fields.append(_col(source.snapshot).alias("snapshot"))
     return F.struct(*fields)
 
 

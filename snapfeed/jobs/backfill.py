@@ -88,9 +88,18 @@ def summary_dir(out: str) -> str:
 def table_events(export: SnapshotExport, plan: TablePlan,
                  options: BackfillOptions = BackfillOptions()) -> DataFrame:
     """The lazily computed change events of one table: schema_name, table_name, op, value."""
-    old, new = read_pair(export, plan.schema_name, plan.table_name, plan.column_names)
+    return events_between(*read_pair(export, plan.schema_name, plan.table_name, plan.column_names), plan, options)
+
+
+def events_between(old: DataFrame, new: DataFrame, plan: TablePlan,
+                   options: BackfillOptions = BackfillOptions()) -> DataFrame:
+    """The change events that lead from one set of a table's rows to another."""
     st = {c.name: c.source_type for c in plan.columns}
-    changes = diff_table(old, new, plan.key_columns, plan.diff_kind, plan.compared_columns, st)
+    return change_events(diff_table(old, new, plan.key_columns, plan.diff_kind, plan.compared_columns, st), plan, options)
+
+
+def change_events(changes: DataFrame, plan: TablePlan, options: BackfillOptions = BackfillOptions()) -> DataFrame:
+    """Change rows of one table as events."""
     enc = encode_changes(changes, plan.types, options.assume_tz, options.observed_units)
     event = envelope(F.col("before"), F.col("after"), F.col("op"), plan.schema_name,
                      plan.table_name, options.instant, options.source)
@@ -99,12 +108,12 @@ def table_events(export: SnapshotExport, plan: TablePlan,
                       serialize(event).alias("value"))
 
 
-def _record(plan: TablePlan, outcome: str, events: int, message: str | None) -> dict:
+def outcome_record(plan: TablePlan, outcome: str, events: int, message: str | None) -> dict:
     return {"schema_name": plan.schema_name, "table_name": plan.table_name,
             "outcome": outcome, "events": events, "message": message}
 
 
-def _write_record(spark: SparkSession, out: str, record: dict) -> None:
+def write_record(spark: SparkSession, out: str, record: dict) -> None:
     """Write a table's record; that of a repeated attempt goes beside the earlier ones."""
     name = table_dir((record["schema_name"], record["table_name"]))
     attempt, path = 1, f"{summary_dir(out)}/{name}.json"
@@ -140,21 +149,21 @@ def backfill_table(spark: SparkSession, export: SnapshotExport, plan: TablePlan,
     if folder.exists(spark, final):
         # Committed by an earlier, stopped run: count it, do not rewrite it.
         n = folder.read_lines(spark, final).count()
-        return _record(plan, SENT if n else NO_DIFFERENCES, n, None)
+        return outcome_record(plan, SENT if n else NO_DIFFERENCES, n, None)
     try:
         if check is None:
             check = validate_pairs(export, [plan])[0]
         if not check.ok:
-            return _record(plan, ERROR, 0, check.message)
+            return outcome_record(plan, ERROR, 0, check.message)
         obs = Observation("events")
         values = table_events(export, plan, options).select("value").observe(
             obs, F.count(F.lit(1)).alias("n"))
         folder.write_lines(values, final, staging_root=f"{out.rstrip('/')}/_staging")
         n = int(obs.get["n"])
-        return _record(plan, SENT if n else NO_DIFFERENCES, n, None)
+        return outcome_record(plan, SENT if n else NO_DIFFERENCES, n, None)
     except Exception as exc:  # one table's failure must not stop the others
         log.exception("table %s failed", plan.qualified)
-        return _record(plan, ERROR, 0, f"{type(exc).__name__}: {exc}")
+        return outcome_record(plan, ERROR, 0, f"{type(exc).__name__}: {exc}")
 
 
 def run_backfill(spark: SparkSession, root: str | SnapshotExport, out: str,
@@ -195,7 +204,7 @@ def run_backfill(spark: SparkSession, root: str | SnapshotExport, out: str,
         if stop_after is not None and processed >= stop_after:
             break
         rec = backfill_table(spark, export, plan, out, options, checks.get(id(plan)))
-        _write_record(spark, out, rec)
+        write_record(spark, out, rec)
         records.append(rec)
         processed += 1
         log.info("table %s: %s (%d events)", plan.qualified, rec["outcome"], rec["events"])
@@ -225,13 +234,13 @@ def send_backfill(spark: SparkSession, root: str, out: str, make_producer: Calla
             if check.ok:
                 report = publish(table_events(export, plan, options), make_producer, max_batch_bytes, retries=retries)
                 n = report.agg(F.sum("messages")).first()[0] or 0
-                record = _record(plan, SENT if n else NO_DIFFERENCES, n, None)
+                record = outcome_record(plan, SENT if n else NO_DIFFERENCES, n, None)
             else:
-                record = _record(plan, ERROR, 0, check.message)
+                record = outcome_record(plan, ERROR, 0, check.message)
         except Exception as exc:  # one table's failure must not stop the others
             log.exception("table %s failed", plan.qualified)
-            record = _record(plan, ERROR, 0, f"{type(exc).__name__}: {exc}")
-        _write_record(spark, out, record)
+            record = outcome_record(plan, ERROR, 0, f"{type(exc).__name__}: {exc}")
+        write_record(spark, out, record)
         return record
 
     with ThreadPoolExecutor(tables_at_once) as pool:
@@ -268,13 +277,17 @@ def summary(spark: SparkSession, out: str) -> DataFrame:
 
 def read_events(spark: SparkSession, out: str) -> DataFrame:
     """Events in an output folder as ``schema_name, table_name, op, value``."""
-    lines = folder.read_lines(spark, events_dir(out))
+    return routed(folder.read_lines(spark, events_dir(out)))
+
+
+def routed(lines: DataFrame, *others: str) -> DataFrame:
+    """Event lines with the table and operation each is about, and any ``others`` of their columns."""
     # One pass of the JSON reader per event, keeping only the routing fields.
     head = F.from_json("value", "payload struct<op: string, source: struct<schema: string, "
                                 "table: string>>")["payload"]
-    return lines.select(head.alias("__h"), "value").select(
+    return lines.select(head.alias("__h"), "value", *others).select(
         F.col("__h.source.schema").alias("schema_name"),
-        F.col("__h.source.table").alias("table_name"), F.col("__h.op").alias("op"), "value")
+        F.col("__h.source.table").alias("table_name"), F.col("__h.op").alias("op"), "value", *others)
 
 
 def published_counts(spark: SparkSession, out: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfeed.jobs import backfill as B
+from snapfeed.jobs.initial_load import read_snapshot_events, run_initial_load
+from snapfeed.jobs.parts import backfill_in_parts, read_part_events
 from snapfeed.runs.common import open_export
 from snapfeed.session import scratch_path
 from snapfeed.sinks import folder
@@ -65,6 +67,23 @@ def backfill_single_table(spark: SparkSession, root: str, schema_name: str = "co
     return B.read_events(spark, out).select(*B.EVENT_COLUMNS)
 
 
+def backfill_table_in_parts(spark: SparkSession, root: str, schema_name: str = "ledger",
+                            table_name: str = "postings", parts: int = 16,
+                            options: B.BackfillOptions = B.BackfillOptions()) -> DataFrame:
+    """The change events of one large table, written in parts that are each committed on their own."""
+    out = scratch_path(spark, "backfill-parts")
+    backfill_in_parts(spark, root, out, schema_name, table_name, parts, options)
+    return read_part_events(spark, out, schema_name, table_name)
+
+
+def initial_load_events(spark: SparkSession, root: str,
+                        options: B.BackfillOptions = B.BackfillOptions()) -> DataFrame:
+    """Every row of the new snapshot as a snapshot event, for a consumer that has nothing yet."""
+    out = scratch_path(spark, "initial-load")
+    run_initial_load(spark, root, out, options)
+    return read_snapshot_events(spark, out)
+
+
 def verify_published_counts(spark: SparkSession, root: str) -> DataFrame:
     """After a run, events found in the folder per table against the summary's counts."""
     return B.published_counts(spark, run(spark, root))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapfeed.runs.backfill import MAX_BATCH_BYTES
 from snapfeed.runs.backfill import run as run_backfill
 from snapfeed.runs.common import ACCOUNTS, open_export
 from snapfeed.session import scratch_path
+from snapfeed.sinks.bus import FolderProducer
 from snapfeed.sinks.folder import write_table
 from snapfeed.streaming import feed as SF
 from snapfeed.streaming import publish as SP
+from snapfeed.streaming import send as SS
 from snapfeed.jobs.backfill import events_dir
 
 
@@ -21,6 +24,18 @@ def stream_publish_events(spark: SparkSession, root: str) -> DataFrame:
     return SP.read_published(spark, f"{work}/sink")
 
 
+def stream_send_events(spark: SparkSession, root: str, max_batch_bytes: int = MAX_BATCH_BYTES,
+                       retries: int = 8) -> DataFrame:
+    """Backfill events sent from their folder to a bus as a stream; how many it confirmed.
+
+    The bus is a folder producer, as in ``publish_events_bus``.
+    """
+    out, work = run_backfill(spark, root), scratch_path(spark, "send-stream")
+    SS.start_sending(spark, events_dir(out), f"{work}/report", f"{work}/checkpoint",
+                     lambda: FolderProducer(f"{work}/bus"), max_batch_bytes, retries=retries).awaitTermination()
+    return SS.delivery_report(spark, f"{work}/report")
+
+
 def stream_dedupe_feed(spark: SparkSession, root: str) -> DataFrame:
     """The raw feed read as a stream, each message passed on once."""
     work = scratch_path(spark, "feed-dedupe")

@@ -81,6 +81,20 @@ class FolderProducer:
         pass
 
 
+def send_with_retries(producer: Producer, batch: list[bytes], retries: int, backoff_seconds: float) -> int:
+    """Send a batch, trying again up to ``retries`` times; returns the attempts it took."""
+    attempt = 1
+    while True:
+        try:
+            producer.send(batch)
+            return attempt
+        except Exception:
+            if attempt > retries:
+                raise
+        time.sleep(backoff_seconds * attempt)
+        attempt += 1
+
+
 def _sender(make_producer: Callable[[], Producer], max_batch_bytes: int,
             max_batch_messages: int, retries: int, backoff_seconds: float):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,14 +108,7 @@ def _sender(make_producer: Callable[[], Producer], max_batch_bytes: int,
             nonlocal batch, size
             if not batch:
                 return
-            for attempt in range(1, retries + 2):
-                try:
-                    producer.send(batch)
-                    break
-                except Exception:
-                    if attempt > retries:
-                        raise
-                    time.sleep(backoff_seconds * attempt)
+            attempt = send_with_retries(producer, batch, retries, backoff_seconds)
             report.append((task, len(report) + 1, len(batch), size, attempt))
             batch, size = [], 0
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,10 +77,10 @@ def write_lines(df: DataFrame, final: str, staging_root: str | None = None) -> N
 
 
 def write_table(df: DataFrame, final: str, fmt: str = "parquet",
-                staging_root: str | None = None) -> None:
+                staging_root: str | None = None, partition_by: Sequence[str] = ()) -> None:
     """Write a DataFrame as a table folder, atomically."""
     staging = staging_path(final, staging_root)
-    df.write.format(fmt).save(staging)
+    df.write.format(fmt).partitionBy(*partition_by).save(staging)
     commit(df.sparkSession, staging, final)
 
 

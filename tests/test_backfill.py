@@ -5,7 +5,10 @@ from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from snapfeed.jobs import backfill as B
+from snapfeed.jobs import initial_load, parts
 from snapfeed.sinks import bus
 from snapfeed.sinks import folder
 
@@ -151,3 +154,79 @@ def test_each_table_is_sent_on_its_own(spark, export_dir, tmp_dir, limit, good):
         "good": good, "same": "no differences", "lonely": "error", "grown": "error", "dup": "error"}
     if good == "sent":
         assert spark.read.text(target).count() == got["good"]["events"] > 0
+
+
+def events_of(df):
+    return Counter(json.dumps(json.loads(r["value"]), sort_keys=True) for r in df.select("value").collect())
+
+
+@pytest.mark.parametrize("table", [("ledger", "postings"), ("core", "accounts"), ("ops", "devices"), ("core", "grants")])
+def test_parts_give_the_events_of_the_whole_table(spark, data_dir, tmp_dir, table):
+    root = f"{data_dir}/sf0.001"
+    export = B.SnapshotExport(spark, root)
+    plans = B.single_table_plans(export, *table)
+    B.run_backfill(spark, root, f"{tmp_dir}/whole", plans=plans)
+    record = parts.backfill_in_parts(spark, root, f"{tmp_dir}/parts", *table, parts=3)
+    got = parts.read_part_events(spark, f"{tmp_dir}/parts", *table)
+    assert events_of(got) == events_of(B.read_events(spark, f"{tmp_dir}/whole"))
+    assert record["events"] == got.count() > 0 and record["outcome"] == "sent"
+    assert {r["part"] for r in got.select("part").distinct().collect()} <= {1, 2, 3}
+
+
+def test_parts_resume_only_what_is_missing(spark, export_dir, tmp_dir):
+    def written():
+        files = spark.read.text(f"{tmp_dir}/parts/parts/s.good/events").select("_metadata.file_path", "_metadata.file_modification_time")
+        return {tuple(r) for r in files.distinct().collect()}
+
+    out = f"{tmp_dir}/parts"
+    assert parts.backfill_in_parts(spark, export_dir, out, "s", "good", parts=4, parts_at_once=1, stop_after=3) is None
+    assert not folder.exists(spark, f"{B.events_dir(out)}/s.good")  # no half table is visible
+    before = written()
+    # What a killed writer leaves is never read; another number of parts does not count any more.
+    spark.range(3).select(F.lit("left over").alias("value")).write.text(f"{out}/parts/s.good/_staging/killed")
+    record = parts.backfill_in_parts(spark, export_dir, out, "s", "good", parts=9)
+    assert (record["outcome"], record["events"]) == ("sent", 5)
+    got = parts.read_part_events(spark, out, "s", "good")
+    assert got.count() == 5 and got.agg(F.max("part")).first()[0] <= 4
+    after = {(r[0].split("/")[-1], r[1]) for r in spark.read.text(f"{B.events_dir(out)}/s.good").select(
+        "_metadata.file_path", "_metadata.file_modification_time").distinct().collect()}
+    assert {(path.split("/")[-1], at) for path, at in before} <= after
+    assert parts.backfill_in_parts(spark, export_dir, out, "s", "good") == record
+
+
+@pytest.mark.parametrize("table, part_of_message", [("dup", "repeated"), ("lonely", "missing"), ("nowhere", "missing")])
+def test_parts_report_a_table_that_cannot_be_compared(spark, export_dir, tmp_dir, table, part_of_message):
+    record = parts.backfill_in_parts(spark, export_dir, f"{tmp_dir}/parts", "s", table)
+    assert record["outcome"] == "error" and part_of_message in record["message"]
+    assert parts.read_part_events(spark, f"{tmp_dir}/parts", "s", table).count() == 0
+
+
+def test_equal_rows_share_a_part(spark):
+    rows = spark.createDataFrame([(0.0, '{"a": 1, "b": 2}'), (-0.0, '{"b":2,"a":1.0}')], "x double, doc string")
+    for columns in (["x", "doc"], ["doc"]):
+        side = rows.select(columns)
+        number = parts.part_number(side.schema, [], 1000, {"doc": "json"})
+        assert side.select(number).distinct().count() == 1
+
+
+def test_initial_load_sends_every_new_row_once(spark, export_dir, tmp_dir):
+    out = f"{tmp_dir}/load"
+    records = {r["table_name"]: r for r in initial_load.run_initial_load(spark, export_dir, out, OPTIONS)}
+    assert {t: (r["outcome"], r["events"]) for t, r in records.items()} == {
+        "good": ("sent", 6), "same": ("sent", 6), "lonely": ("sent", 6), "grown": ("sent", 6), "dup": ("error", 0)}
+    got = initial_load.read_snapshot_events(spark, out).collect()
+    assert Counter(r["snapshot"] for r in got) == {"last": 1, "true": 23} and {r["op"] for r in got} == {"c"}
+    good = sorted((json.loads(r["after_json"]) for r in got if r["table_name"] == "good"), key=lambda r: r["id"])
+    assert [(r["id"], r["name"], r["balance"] and Decimal(r["balance"])) for r in good] == NEW
+    initial_load.run_initial_load(spark, export_dir, out, OPTIONS)  # a finished table is not loaded again
+    assert initial_load.read_snapshot_events(spark, out).count() == 24
+
+
+def test_initial_load_marks_one_of_equal_rows(spark, data_dir, tmp_dir):
+    export = B.SnapshotExport(spark, f"{data_dir}/sf0.001")
+    plan = B.single_table_plans(export, "ledger", "postings")[0]
+    rows = spark.createDataFrame([export.new("ledger", "postings").first()] * 5, export.new("ledger", "postings").schema)
+    rows.repartition(2).write.parquet(f"{tmp_dir}/equal")
+    events = initial_load.snapshot_events(spark.read.parquet(f"{tmp_dir}/equal"), plan, B.BackfillOptions(), True)
+    found = Counter(json.loads(r["value"])["payload"]["source"]["snapshot"] for r in events.collect())
+    assert found == {"last": 1, "true": 4}

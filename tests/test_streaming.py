@@ -1,9 +1,14 @@
 import json
+import os
 from collections import Counter
 
+import pytest
+
 from snapfeed.operators import feed as FD
+from snapfeed.sinks.bus import FolderProducer
 from snapfeed.streaming import feed as SF
 from snapfeed.streaming import publish as SP
+from snapfeed.streaming import send as SS
 from tests.feed_samples import QUARANTINED_SEQ, SCHEMA, messages
 
 
@@ -70,3 +75,46 @@ def test_publish_stream_exactly_once(spark, tmp_dir):
     SP.start_publish(spark, events, f"{tmp_dir}/sink", f"{tmp_dir}/ck").awaitTermination()
     lines = [json.loads(r["value"]) for r in SP.read_published(spark, f"{tmp_dir}/sink").collect()]
     assert sorted((d["t"], d["i"]) for d in lines) == [(t, i) for t in range(3) for i in range(4)]
+
+
+class Refusing(FolderProducer):
+    """A made-up bus that refuses batches with a certain text until a file appears."""
+
+    def send(self, batch):
+        if any(b"refuse-me" in body for body in batch) and not os.path.exists(f"{self.folder}.open"):
+            raise OSError("refused")
+        super().send(batch)
+
+
+def test_sending_resumes_with_unconfirmed_messages(spark, tmp_dir):
+    def event(table, note):  # made up for the test
+        return json.dumps({"payload": {"before": None, "after": {"note": note}, "op": "c",
+                                       "source": {"schema": "s", "table": table}}})
+
+    def send():
+        SS.start_sending(spark, f"{tmp_dir}/events", f"{tmp_dir}/report", f"{tmp_dir}/checkpoint",
+                         lambda: Refusing(f"{tmp_dir}/bus"), max_batch_bytes=400, max_batch_messages=2, retries=1,
+                         backoff_seconds=0.0).awaitTermination()
+
+    def sent():
+        return Counter(r["value"] for r in spark.read.text(f"{tmp_dir}/bus").collect())
+
+    def report():
+        return {r["table_name"]: (r["events"], r["delivered"]) for r in SS.delivery_report(spark, f"{tmp_dir}/report").collect()}
+
+    good = [event("good", "same")] * 6 + [event("good", str(i)) for i in range(4)]
+    refused = [event("poor", "refuse-me")] * 2
+    for table, lines in (("good", good), ("poor", refused), ("large", [event("large", "x" * 500), event("large", "small")])):
+        spark.createDataFrame([(v,) for v in lines], "value string").coalesce(1).write.text(f"{tmp_dir}/events/s.{table}")
+    with pytest.raises(Exception, match="refused"):
+        send()
+    first = report()
+    assert first["poor"] == (2, 0) and sum(sent().values()) == first["good"][1] + first["large"][1]
+    open(f"{tmp_dir}/bus.open", "w").close()
+    send()
+    assert report() == {"good": (10, 10), "poor": (2, 2), "large": (2, 1)}
+    expected = Counter(good + refused + [event("large", "small")])
+    assert sent() == expected  # nothing confirmed was sent twice
+    send()
+    report()
+    assert sent() == expected
