@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from snapfeed.functions.encode import floor_div
 from snapfeed.names import qcol
 from snapfeed.operators.compare import (
-    comparable, comparable_struct, differs, needs_conversion, value_differs,
+    comparable, comparable_struct, differs, value_differs,
 )
 from snapfeed.operators.diff import (
     _key_names, _keyed_side, _matched, diff_keyed, image, null_key_salt,
@@ -322,7 +322,3 @@ def column_change_counts(old: DataFrame, new: DataFrame, keys: list[str],
         F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("changes"))
         for i, c in enumerate(compare)])).alias("r"))
     return stacked.select("r.column_name", "r.changes")
-
-
-def is_convertible(df: DataFrame, source_types: dict[str, str]) -> bool:
-    return any(needs_conversion(f.dataType, source_types.get(f.name)) for f in df.schema.fields)

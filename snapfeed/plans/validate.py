@@ -9,7 +9,6 @@ do not fail. Key checks shuffle only the key columns.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -130,7 +129,3 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return (df.where(~any_null(keys)).groupBy(*[qcol(k) for k in keys])
             .agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
             .select(key_value_json(keys).alias("key_value"), "rows"))
-
-
-def dumps(obj) -> str:
-    return json.dumps(obj, ensure_ascii=False, sort_keys=True)

@@ -14,7 +14,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 OLD, NEW = "old", "new"
 
@@ -104,11 +103,3 @@ class SnapshotExport:
         # A file stream watches a folder; a one-character class turns the
         # single export file into a pattern over its folder.
         return reader.parquet(f"{head}/[{tail[0]}]{tail[1:]}")
-
-
-def column_list(df: DataFrame) -> list[str]:
-    return list(df.columns)
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))
