@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapfeed.functions.json_text import exact_json
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
@@ -217,4 +219,4 @@ def hex_bytes(c: Column) -> Column:
 
 def json_value(c: Column) -> Column:
     """JSON text as a nested value (variant); text that is not JSON stays a string."""
-    return F.coalesce(F.try_parse_json(c), c.cast("variant"))
+    return F.coalesce(exact_json(c), c.cast("variant"))

@@ -12,6 +12,7 @@ The source type named by the catalog decides each column's encoding:
 ``interval``       its text
 ``bytea``          ``\\x`` and lower-case hex
 ``json(b)``        the nested JSON value, not a quoted string
+``hstore``         an object of its keys and values
 others             unchanged (arrays as JSON arrays, NaN as ``"NaN"``)
 =================  ==========================================================
 
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapfeed.functions import encode as E
+from snapfeed.functions.entries import ENTRY_TYPES, last_entries
 
 NUMERIC_TYPES = ("numeric", "decimal")
 JSON_TYPES = ("json", "jsonb")
@@ -65,6 +67,8 @@ def encode_value(c: Column, dtype: T.DataType, source_type: str | None = None,
         return E.hex_bytes(c) if isinstance(dtype, T.BinaryType) else c
     if st in JSON_TYPES and text:
         return E.json_value(c)
+    if st in ENTRY_TYPES and isinstance(dtype, T.ArrayType):
+        return F.map_from_entries(last_entries(c))
     return c
 
 

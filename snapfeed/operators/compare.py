@@ -16,12 +16,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapfeed.functions.entries import ENTRY_TYPES, last_entries
+from snapfeed.functions.json_text import canonical_json
+
 JSON_TYPES = ("json", "jsonb")
 
 
 def needs_conversion(dtype: T.DataType, source_type: str | None = None) -> bool:
     if source_type in JSON_TYPES and isinstance(dtype, T.StringType):
         return True
+    if source_type in ENTRY_TYPES and isinstance(dtype, T.ArrayType):
+        return True
     if isinstance(dtype, (T.MapType, T.VariantType)):
         return True
     if isinstance(dtype, T.ArrayType):
@@ -31,35 +36,12 @@ def needs_conversion(dtype: T.DataType, source_type: str | None = None) -> bool:
     return False
 
 
-# Parts of canonical JSON: a string, a number, or what stands between them.
-JSON_PART = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.E+-]*+|[^"0-9-]++'
-# How numbers written with an exponent come out of the parser.
-FLOATING = r"^-?[0-9][0-9.]*(\.0|E[+-]?[0-9]+)$"
-
-
-def plain_number(text: Column) -> Column:
-    """A number written with an exponent as plain digits, if those hold it exactly."""
-    digits = text.try_cast("decimal(38,18)")
-    exact = digits.cast("double") == text.try_cast("double")
-    return F.when(exact, F.regexp_replace(digits.cast("string"), r"\.?0*$", "")).otherwise(text)
-
-
-def canonical_json(text: Column) -> Column:
-    """Canonical spelling of JSON text; text that is not JSON stays as it is.
-
-    Names are sorted and numbers compare by value: ``1e2`` equals ``100`` and
-    ``100.0``.
-    """
-    parsed = F.to_json(F.try_parse_json(text))
-    plain = F.array_join(F.transform(F.regexp_extract_all(parsed, F.lit(JSON_PART), F.lit(0)), lambda part: F.when(
-        part.rlike(FLOATING), plain_number(part)).otherwise(part)), "")
-    return F.coalesce(F.when(text.rlike("[0-9][eE][+-]?[0-9]"), plain).otherwise(parsed), text)
-
-
 def comparable(c: Column, dtype: T.DataType, source_type: str | None = None) -> Column:
     """A form of ``c`` on which Spark's null-safe equality is the equality above."""
     if source_type in JSON_TYPES and isinstance(dtype, T.StringType):
         return canonical_json(c)
+    if source_type in ENTRY_TYPES and isinstance(dtype, T.ArrayType):
+        return last_entries(c)
     if isinstance(dtype, T.VariantType):
         return F.to_json(c)
     if isinstance(dtype, T.MapType):

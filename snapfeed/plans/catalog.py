@@ -176,6 +176,18 @@ def cached_plans(export, key: tuple, compute) -> list[TablePlan]:
                       list(p.columns)) for p in _PLAN_CACHE[full_key]]
 
 
+def described_plan(columns: DataFrame, schema_name: str, table_name: str, key_columns: list[str]) -> TablePlan:
+    """The plan of one table whose columns are described but whose key is only known to the caller."""
+    kind = "keyed" if key_columns else "keyless"
+    one = columns.dropDuplicates([*TABLE, "column_name"]).where(
+        (F.col("schema_name") == schema_name) & (F.col("table_name") == table_name))
+    specs = [ColumnSpec(c["column_name"], c["position"], c["source_type"], c["precision"], bool(c["not_null"]))
+             for c in one.orderBy("position").collect()]
+    if key_columns and {c.name for c in specs} <= set(key_columns):
+        kind = "keys_only"
+    return TablePlan(schema_name, table_name, key_columns, kind, specs)
+
+
 def plans_for_publications(export, names=DEFAULT_PUBLICATIONS) -> list[TablePlan]:
     """Collected plans of the tables of the named publications."""
     return cached_plans(export, ("publications", tuple(names)),

@@ -13,6 +13,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# JSON objects may repeat a name; the last one counts then, as in databases.
+LAST_NAME_COUNTS = ("spark.sql.variant.allowDuplicateKeys", "true")
+
 # Settings every snapfeed session wants: adaptive execution for runtime
 # re-planning (partition coalescing, skew-join splitting), UTC as the session
 # zone so that nothing depends on the machine's clock settings, and no UI.
@@ -22,6 +25,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    LAST_NAME_COUNTS[0]: LAST_NAME_COUNTS[1],
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 

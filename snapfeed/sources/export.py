@@ -4,7 +4,8 @@ Layout: ``<root>/<table>_old.parquet`` and ``<root>/<table>_new.parquet`` for
 each exported table (the file base is the catalog table name, without its
 schema), ``<root>/meta_publications.parquet``, ``meta_columns.parquet`` and
 ``meta_indexes.parquet`` for the catalog of the new snapshot, and
-``<root>/feed_raw.parquet`` for change events read from the message bus.
+``<root>/feed_raw.parquet`` for change events read from the message bus
+(``feed_tables.parquet`` for those of tables other than accounts).
 Another layout can be used by passing ``table_path``.
 """
 
@@ -15,6 +16,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from snapfeed.session import LAST_NAME_COUNTS
+
 OLD, NEW = "old", "new"
 
 
@@ -28,6 +31,9 @@ class SnapshotExport:
     root: str
     table_path: Callable[[str, str, str, str], str] = default_table_path
 
+    def __post_init__(self) -> None:
+        self.spark.conf.set(*LAST_NAME_COUNTS)  # for its JSON columns
+
     # -- files -----------------------------------------------------------
     def path(self, schema_name: str, table_name: str, side: str) -> str:
         return self.table_path(self.root.rstrip("/"), schema_name, table_name, side)
@@ -86,15 +92,15 @@ class SnapshotExport:
         return self.columns().select("schema_name", "table_name").distinct()
 
     # -- live feed -------------------------------------------------------
-    def feed_path(self) -> str:
-        return f"{self.root.rstrip('/')}/feed_raw.parquet"
+    def feed_path(self, name: str = "feed_raw") -> str:
+        return f"{self.root.rstrip('/')}/{name}.parquet"
 
     def feed(self) -> DataFrame:
         return self.spark.read.parquet(self.feed_path())
 
-    def feed_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
+    def feed_stream(self, max_files_per_trigger: int | None = None, name: str = "feed_raw") -> DataFrame:
         """The feed as a file stream; new files matching the feed name are picked up."""
-        path = self.feed_path()
+        path = self.feed_path(name)
         schema = self.spark.read.parquet(path).schema
         head, _, tail = path.rpartition("/")
         reader = self.spark.readStream.schema(schema)
