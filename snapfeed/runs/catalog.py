@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapfeed.plans import catalog as C
 from snapfeed.runs.common import open_export
+from snapfeed.sources.export import NEW, OLD
+from snapfeed.sources.split import split_table
 
 
 def select_publication_tables(spark: SparkSession, root: str,
@@ -44,6 +46,25 @@ def read_snapshot_jdbc(spark: SparkSession, root: str, num_partitions: int = 64,
     return read_plans(cols, C.select_keys(export.indexes(), cols), num_partitions, fetchsize)
 
 
+def split_table_reads(spark: SparkSession, root: str, parts: int = 8,
+                      publications=C.DEFAULT_PUBLICATIONS) -> DataFrame:
+    """Row filters by which readers load both snapshots of each selected table in even parts.
+
+    A filter goes into ``snapfeed.sources.jdbc.read_parts``. One row per table, side and part.
+    """
+    export = open_export(spark, root)
+    found = []
+    for plan in C.plans_for_publications(export, publications):
+        for side in (OLD, NEW):
+            if export.has_side(plan.schema_name, plan.table_name, side):
+                table = export.side(plan.schema_name, plan.table_name, side)
+                split = split_table(table, [k for k in plan.key_columns if k in table.columns], parts)
+                total = sum(rows for _, _, rows in split)
+                found += [(plan.schema_name, plan.table_name, side, *part, total) for part in split]
+    return spark.createDataFrame(found, "schema_name string, table_name string, side string, part_no int, "
+                                        "condition string, rows long, side_rows long")
+
+
 def plan_table_diffs(spark: SparkSession, root: str,
                      publications=C.DEFAULT_PUBLICATIONS) -> DataFrame:
     """Key, diff kind and compared columns of each selected table."""

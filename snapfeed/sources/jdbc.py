@@ -61,6 +61,12 @@ def read_table(spark: SparkSession, url: str, plan: TablePlan, properties: dict[
     return reader.load()
 
 
+def read_parts(spark: SparkSession, url: str, plan: TablePlan, properties: dict[str, str],
+               conditions: list[str]) -> DataFrame:
+    """One side of a table, a task for each row filter (see ``snapfeed.sources.split``)."""
+    return spark.read.jdbc(url, table_query(plan), predicates=conditions, properties=properties)
+
+
 def read_pair_jdbc(spark: SparkSession, old_url: str, new_url: str, plan: TablePlan,
                    properties: dict[str, str], num_partitions: int = 64,
                    fetchsize: int = 10_000, bounds: tuple[int, int] | None = None
