@@ -169,13 +169,14 @@ def backfill_table(spark: SparkSession, export: SnapshotExport, plan: TablePlan,
 def run_backfill(spark: SparkSession, root: str | SnapshotExport, out: str,
                  options: BackfillOptions = BackfillOptions(),
                  plans: list[TablePlan] | None = None,
-                 stop_after: int | None = None) -> list[dict]:
+                 stop_after: int | None = None, tables_at_once: int = 4) -> list[dict]:
     """Backfill every table of ``options.publications`` into ``out``; resumable.
 
     ``root`` is an export's folder or any other source of both snapshots, such
     as ``CatalogTables``. ``plans`` overrides the publication selection (one named table, say).
     ``stop_after`` ends the run after that many tables were processed in this
-    call, as an operator stopping a long run would.
+    call, as an operator stopping a long run would. ``tables_at_once`` tables
+    run together, so that small ones don't leave the cluster idle.
     """
     export = root if isinstance(root, SnapshotExport) else SnapshotExport(spark, root)
     run_id = uuid.uuid4().hex[:12]
@@ -195,19 +196,16 @@ def run_backfill(spark: SparkSession, root: str | SnapshotExport, out: str,
     except Exception:  # a table that cannot be read is validated again on its own
         log.exception("joint validation failed; validating tables one by one")
         checks = {}
-    records, processed = [], 0
-    for plan in plans:
-        key = (plan.schema_name, plan.table_name)
-        if key in done:
-            records.append(done[key])
-            continue
-        if stop_after is not None and processed >= stop_after:
-            break
+
+    def finish(plan: TablePlan) -> dict:
         rec = backfill_table(spark, export, plan, out, options, checks.get(id(plan)))
         write_record(spark, out, rec)
-        records.append(rec)
-        processed += 1
         log.info("table %s: %s (%d events)", plan.qualified, rec["outcome"], rec["events"])
+        return rec
+
+    with ThreadPoolExecutor(tables_at_once) as pool:
+        done |= {(r["schema_name"], r["table_name"]): r for r in pool.map(finish, todo)}
+    records = [done[key] for key in ((p.schema_name, p.table_name) for p in plans) if key in done]
     ended = datetime.now(timezone.utc)
     elapsed = time.monotonic() - t0
     log.info("backfill run %s ended at %s after %.1f s", run_id, ended.isoformat(), elapsed)

@@ -199,6 +199,20 @@ def diff_keyless(old: DataFrame, new: DataFrame,
                            F.when(is_c, img).alias("after"))
 
 
+def change_counts(old: DataFrame, new: DataFrame, keys: list[str], kind: str, compare: list[str] | None = None,
+                  source_types: dict[str, str] | None = None, keys_repeat: bool = False) -> DataFrame:
+    """How many change rows ``diff_table`` gives: ``op, changes``, for operations that occur."""
+    if kind != "keyless":
+        changes = diff_table(old, new, keys, kind, compare, source_types, keys_repeat)
+        return changes.groupBy("op").agg(F.count(F.lit(1)).alias("changes"))
+    # Rows that repeat need not be expanded to be counted.
+    net = F.col("__new") - F.col("__old")
+    totals = signed_counts(old, new, source_types).agg(
+        *(F.coalesce(F.sum(F.greatest(n, F.lit(0))), F.lit(0)).alias(op) for op, n in (("c", net), ("d", -net))))
+    return totals.select(F.inline(F.array(*(F.struct(F.lit(op).alias("op"), F.col(op).alias("changes")) for op in "cd")))
+                         ).where("changes > 0")
+
+
 def diff_table(old: DataFrame, new: DataFrame, keys: list[str], kind: str | None = None,
                compare: list[str] | None = None,
                source_types: dict[str, str] | None = None,

@@ -14,7 +14,7 @@ from snapfeed.operators.compare import (
     comparable, comparable_struct, differs, value_differs,
 )
 from snapfeed.operators.diff import (
-    _key_names, _keyed_side, _matched, diff_keyed, image, null_key_salt,
+    _key_names, _matched, diff_keyed, image, null_key_salt,
     signed_counts, split_repeated, NEW_SIDE, OLD_SIDE,
 )
 from snapfeed.session import checkpoint_root
@@ -134,21 +134,23 @@ def bucket_compare(old: DataFrame, new: DataFrame, key: str, bucket_width: int,
                    source_types: dict[str, str] | None = None) -> DataFrame:
     """Per key range of ``bucket_width``: row counts and whether any row changed.
 
-    Exact: a bucket differs precisely when one of its keys has a change row.
+    Each side is reduced to a few numbers per range before anything is
+    shuffled: its rows and two 64-bit hashes over them. Keys must be unique. A
+    NULL key never matches, so the range of such rows always differs.
     """
     compare = [c for c in new.columns if c != key] if compare is None else compare
-    fields = [new.schema[c] for c in compare]
-    o = _keyed_side(old, [key], "before", OLD_SIDE)
-    n = _keyed_side(new, [key], "after", NEW_SIDE)
-    j = o.join(n, _key_names([key]) + ["__salt"], "full_outer")
-    b, a = F.col("before"), F.col("after")
-    changed = b.isNull() | a.isNull() | differs(b, a, fields, source_types)
-    k = F.coalesce(a.getField(key), b.getField(key))
-    return (j.select(floor_div(k, bucket_width).alias("bucket"),
-                     b.isNotNull().alias("__o"), a.isNotNull().alias("__n"), changed.alias("__c"))
-            .groupBy("bucket")
-            .agg(F.count_if("__o").alias("old_rows"), F.count_if("__n").alias("new_rows"),
-                 F.bool_or("__c").alias("differs")))
+
+    def ranges(df: DataFrame, rows: str) -> DataFrame:
+        h1, h2 = row_fingerprint(df.select(qcol(key), *(qcol(c) for c in compare)), source_types)
+        return (df.select(floor_div(qcol(key), bucket_width).alias("bucket"), h1.alias("h1"), h2.alias("h2"))
+                .groupBy("bucket").agg(F.count(F.lit(1)).alias(rows), F.bit_xor("h1").alias("x1"), F.bit_xor("h2").alias("x2"))
+                .select("bucket", rows, F.struct(rows, "x1", "x2").alias(f"{rows}_print")))
+
+    o, n = ranges(old, "old_rows"), ranges(new, "new_rows").withColumnRenamed("bucket", "new_bucket")
+    differs_here = F.coalesce("bucket", "new_bucket").isNull() | ~F.col("old_rows_print").eqNullSafe(F.col("new_rows_print"))
+    return o.join(n, F.col("bucket").eqNullSafe(F.col("new_bucket")), "full_outer").select(
+        F.coalesce("bucket", "new_bucket").alias("bucket"),
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("old_rows", "new_rows")), differs_here.alias("differs"))
 
 
 # JSON that keeps every field and every microsecond.
@@ -156,6 +158,21 @@ EXACT_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:m
               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def one_zero(c: Column, dtype: T.DataType) -> Column:
+    """The value with 0.0 for -0.0: both are equal, but their text differs."""
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return c + F.lit(0).cast(dtype)
+    if isinstance(dtype, T.ArrayType) and isinstance(dtype.elementType, (T.FloatType, T.DoubleType)):
+        return F.transform(c, lambda x: one_zero(x, dtype.elementType))
+    return c
+
+
+def row_text(fields: list[T.StructField], source_types: dict[str, str] | None = None) -> Column:
+    """A spelling of a row's ``fields`` that is equal exactly for equal values."""
+    values = F.struct(*(one_zero(qcol(f.name), f.dataType).alias(f.name) for f in fields))
+    return F.to_json(comparable_struct(values, fields, source_types), EXACT_JSON)
+
+
 def row_fingerprint(df: DataFrame, source_types: dict[str, str] | None = None
                     ) -> tuple[Column, Column]:
     """Two independent 64-bit hashes of a row's comparable JSON spelling.
@@ -163,8 +180,7 @@ def row_fingerprint(df: DataFrame, source_types: dict[str, str] | None = None
     The JSON keeps NULL fields, so the spelling is injective; equal rows
     always hash equally and different rows collide with probability ~2^-128.
     """
-    text = F.to_json(comparable_struct(image(df.columns), list(df.schema.fields), source_types),
-                     EXACT_JSON)
+    text = row_text(list(df.schema.fields), source_types)
     return F.xxhash64(F.lit("fp-a"), text), F.xxhash64(F.lit("fp-b"), text)
 
 
@@ -256,8 +272,7 @@ def estimated_changes(old: DataFrame, new: DataFrame, keys: list[str], kind: str
         compare = [c for c in new.columns if c not in keys] if compare is None else compare
 
         def side(df: DataFrame, s: int, h: str) -> DataFrame:
-            text = F.to_json(comparable_struct(image(compare), [new.schema[c] for c in compare], st),
-                             EXACT_JSON)
+            text = row_text([new.schema[c] for c in compare], st)
             return df.select(*[qcol(kk).alias(a) for kk, a in zip(keys, _key_names(keys))],
                              null_key_salt(keys, s).alias("__salt"), F.xxhash64(text).alias(h))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapfeed.operators.diff import any_null, diff_table
+from snapfeed.operators.diff import any_null, change_counts, diff_table
 from snapfeed.operators.reconcile import replay_check
 from snapfeed.plans.catalog import DEFAULT_PUBLICATIONS, plans_for_publications
 from snapfeed.plans.validate import duplicate_keys, validate_pairs, validation_row
@@ -68,10 +68,9 @@ def diff_table_counts(spark: SparkSession, root: str) -> DataFrame:
     parts = []
     for p, old, new, keys_repeat in readable_pairs(export, plans):
         st = {c.name: c.source_type for c in p.columns}
-        changes = diff_table(old, new, p.key_columns, p.diff_kind, p.compared_columns, st, keys_repeat)
-        parts.append(changes.groupBy("op").agg(F.count(F.lit(1)).alias("changes"))
-                     .select(F.lit(p.schema_name).alias("schema_name"),
-                             F.lit(p.table_name).alias("table_name"), "op", "changes"))
+        counts = change_counts(old, new, p.key_columns, p.diff_kind, p.compared_columns, st, keys_repeat)
+        parts.append(counts.select(F.lit(p.schema_name).alias("schema_name"),
+                                   F.lit(p.table_name).alias("table_name"), "op", "changes"))
     return _union(parts, "schema_name string, table_name string, op string, changes long", spark)
 
 

@@ -1,8 +1,11 @@
 from collections import Counter
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from snapfeed.operators import diff as D
 from snapfeed.operators import reconcile as R
+from snapfeed.operators.diff import change_counts
 
 SCHEMA = "id long, v string"
 
@@ -62,3 +65,21 @@ def test_bucket_compare_and_journal_totals(spark):
                    2: (Decimal("-3.00"), Decimal("1.00"), Decimal("4.00"), Decimal("0.00"))}
     top = R.top_changed_accounts(j_old, j_new, k=1).collect()
     assert [(r["rank"], r["account_id"], r["changes"]) for r in top] == [(1, 1, 1)]
+
+
+def test_ranges_differ_exactly_where_a_row_does(spark):
+    schema = "id long, x double, j string"
+    old = spark.createDataFrame([(1, 0.0, "{}"), (12, 1.0, "1e2"), (25, 1.0, None), (31, 1.0, "a"), (None, 1.0, "b")], schema)
+    new = spark.createDataFrame([(1, -0.0, "{ }"), (12, 1.0, "100"), (25, 2.0, None), (44, 1.0, "a"), (None, 1.0, "b")], schema)
+    found = R.bucket_compare(old, new, "id", 10, source_types={"j": "json"}).collect()
+    assert {r["bucket"]: (r["old_rows"], r["new_rows"], r["differs"]) for r in found} == {
+        0: (1, 1, False), 1: (1, 1, False), 2: (1, 1, True), 3: (1, 0, True), 4: (0, 1, True), None: (1, 1, True)}
+    assert R.estimated_changes(old.where("id < 20"), new.where("id < 20"), ["id"], "keyed", None, {"j": "json"}).first()[0] == 0
+
+
+def test_changes_of_a_keyless_table_are_counted_without_expanding_them(spark):
+    old = spark.range(100_000).select(F.lit("a").alias("v"))
+    new = spark.createDataFrame([("b",), ("b",), ("a",)], "v string")
+    counts = lambda *sides: {r["op"]: r["changes"] for r in change_counts(*sides, [], "keyless").collect()}
+    assert counts(old, new) == {"d": 99_999, "c": 2}
+    assert counts(new, new) == {}
