@@ -81,7 +81,7 @@ def shingles_of(text: Column, n: int) -> Column:
     def shingles(texts: pa.Array) -> pa.Array:
         return lists_of([grams for _, grams in gram_sets(texts, n)])
 
-    return shingles(text)
+    return shingles.asNondeterministic()(text)  # as in rare_prefix
 
 
 def bucket_counts(texts: DataFrame, n: int) -> np.ndarray:
@@ -138,7 +138,8 @@ def rare_prefix(text: Column, counts, n: int, percent: int) -> Column:
         return pa.StructArray.from_arrays([pa.array(keys, pa.binary()), pa.array(sizes, pa.int32()), lists_of(out)],
                                           ["key", "size", "prefix"])
 
-    return prefix(text)
+    # Spark repeats a deterministic function to filter its results ahead of a join, which here costs more than it saves.
+    return prefix.asNondeterministic()(text)
 
 
 def linked(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:

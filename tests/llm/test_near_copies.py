@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from snapfeed.llm import embeddings, ngram_join
 from snapfeed.llm.components import connected_components
@@ -61,8 +62,17 @@ def test_one_of_each_group_stays(spark, prose):
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = ngram_join.without_near_copies(df)
     assert got.columns == df.columns
-    assert sorted((r.doc_id or 0, r.lang) for r in got.collect()) == [
-        (0, "d"), (0, "d"), (3, "b"), (9, "c"), (11, "e"), (12, "f")]
+    assert sorted((r.doc_id or 0, r.lang) for r in got.collect()) == [(3, "b"), (9, "c"), (11, "e"), (12, "f")]
+
+
+def test_texts_are_cut_once_although_a_join_filters_the_result(spark, prose, capsys):
+    docs = spark.createDataFrame([(i, prose(i)) for i in range(5)], "node long, text string")
+    counts = spark.sparkContext.broadcast(np.ones(ngram_join.BUCKETS, np.int64))
+    found = docs.select("node", ngram_join.rare_prefix(F.col("text"), counts, 3, 90).alias("own")).select("node", "own.*")
+    keys = found.select("key").distinct().localCheckpoint()
+    capsys.readouterr()
+    found.join(keys, "key").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
 def test_no_documents(spark):
