@@ -24,12 +24,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapfeed.llm.tokens import TEXTS_AT_ONCE, PieceEncoder, as_bytes, id_lists, tokenizer_json
+from snapfeed.llm.tokens import PieceEncoder, as_bytes, tokenizer_json
 
 # The byte-level pre-split: contractions, letters, digits, other signs, spaces.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                       r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-NONE = np.iinfo(np.int64).max
+NONE = np.iinfo(np.int32).max  # no merge, in trees of short words
+NEVER = np.iinfo(np.int64).max  # the same in those of long words, whose positions take more bits
 SIDE_BY_SIDE = 64
 ROWS_AT_ONCE = 2000  # their trees fit a processor's cache
 KNOWN_WORDS, KNOWN_PIECES = 300_000, 600_000  # remembered with their ids
@@ -68,17 +69,17 @@ class SegmentTreeBPE:
         self.merged_list = self.merged.tolist()
         self.ranks = {vocab[a] << 32 | vocab[b]: r for r, (a, b) in enumerate(merges)}
         order = sorted(self.ranks)
-        self.pair_keys = np.array([*order, NONE], np.int64)
-        self.pair_ranks = np.array([*(self.ranks[k] for k in order), NONE], np.int64)
+        self.pair_keys = np.array([*order, NEVER], np.int64)
+        self.pair_ranks = np.array([*(self.ranks[k] for k in order), NONE], np.int32)
         self.known: dict[str, bytes] = {}
         self.by_bytes = self.rank(np.repeat(self.byte_id, 256), np.tile(self.byte_id, 256)).reshape(256, 256)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         key = left << 32 | right
         at = np.searchsorted(self.pair_keys, key)
-        return np.where(self.pair_keys[at] == key, self.pair_ranks[at], NONE)
+        return np.where(self.pair_keys[at] == key, self.pair_ranks[at], np.int32(NONE))
 
-    def _merge_rows(self, words: list[bytes], width: int) -> list[list[int]]:
+    def _merge_rows(self, words: list[bytes], width: int) -> list[bytes]:
         """Merge words of at most ``width`` bytes, a power of two, one tree a row."""
         n, levels = len(words), width.bit_length() - 1
         raw = np.frombuffer(b"".join(w.ljust(width, b"\0") for w in words), np.uint8).reshape(n, width)
@@ -91,7 +92,7 @@ class SegmentTreeBPE:
         after[np.arange(n), size - 1] = width
         before = np.tile(np.arange(-1, width), (n, 1))
         before[:, 0] = width
-        tree = np.full((n, 2 * width), NONE, np.int64)
+        tree = np.full((n, 2 * width), NONE, np.int32)
         first = self.by_bytes[raw[:, :-1], raw[:, 1:]]
         mergeable = (first != NONE) & (place[:-1] < size[:, None] - 1)
         tree[:, width:-1] = np.where(mergeable, np.where(mergeable, first, 0) << levels | place[:-1], NONE)
@@ -122,10 +123,10 @@ class SegmentTreeBPE:
                 tree[owner, nodes] = np.minimum(tree[owner, 2 * nodes], tree[owner, 2 * nodes + 1])
             rows = rows[tree[rows, 1] != NONE]
         kept = symbol[:, :width]
-        flat, ends = kept[kept >= 0].tolist(), np.cumsum((kept >= 0).sum(axis=1)).tolist()
-        return [flat[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+        raw, ends = as_bytes(kept[kept >= 0].astype(np.uint32)), 4 * np.cumsum((kept >= 0).sum(axis=1))
+        return [raw[a:b] for a, b in pairwise([0, *ends.tolist()])]
 
-    def _merge_one(self, word: bytes) -> list[int]:
+    def _merge_one(self, word: bytes) -> bytes:
         """Merge one long word with a tree held in a plain list."""
         n = len(word)
         width = 1 << (n - 1).bit_length()
@@ -133,24 +134,24 @@ class SegmentTreeBPE:
         symbol = [*self.byte_id[np.frombuffer(word, np.uint8)].tolist()]
         after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
         ranks, merged = self.ranks, self.merged_list
-        tree = [NONE] * (2 * width)
+        tree = [NEVER] * (2 * width)
 
         def leaf(i: int) -> int:
             j = after[i]
             r = ranks.get(symbol[i] << 32 | symbol[j]) if j < n else None
-            return NONE if r is None else r << shift | i
+            return NEVER if r is None else r << shift | i
 
         tree[width:width + n] = [leaf(i) for i in range(n)]
         for i in range(width - 1, 0, -1):
             tree[i] = min(tree[2 * i], tree[2 * i + 1])
-        while tree[1] != NONE:
+        while tree[1] != NEVER:
             left = tree[1] & (width - 1)
             right = after[left]
             symbol[left], symbol[right] = merged[tree[1] >> shift], -1
             after[left] = after[right]
             if after[left] < n:
                 before[after[left]] = left
-            tree[width + right] = NONE
+            tree[width + right] = NEVER
             changed = [right, left]
             tree[width + left] = leaf(left)
             if before[left] >= 0:
@@ -161,11 +162,11 @@ class SegmentTreeBPE:
                 while i:
                     tree[i] = min(tree[2 * i], tree[2 * i + 1])
                     i >>= 1
-        return [s for s in symbol if s >= 0]
+        return as_bytes([s for s in symbol if s >= 0])
 
-    def merge(self, words: list[bytes]) -> list[list[int]]:
-        """The ids of each non-empty word."""
-        out: list[list[int]] = [[]] * len(words)
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """The ids of each non-empty word as unsigned 32-bit integers."""
+        out = [b""] * len(words)
         by_width: dict[int, list[int]] = {}
         for i, word in enumerate(words):
             by_width.setdefault(max(4, 1 << (len(word) - 1).bit_length()), []).append(i)
@@ -195,7 +196,7 @@ class SegmentTreeBPE:
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known, new = {}, met
         words = [w for w in new if w not in self.special]
-        self.known.update(zip(words, map(as_bytes, self.merge([w.encode() for w in words])), strict=True))
+        self.known.update(zip(words, self.merge([w.encode() for w in words]), strict=True))
         self.known.update({s: as_bytes([i]) for s, i in self.special.items()})
         ids = self.known.__getitem__
         return [np.frombuffer(b"".join(map(ids, cut)), np.uint32) for cut in cuts]
@@ -228,10 +229,7 @@ def encode_text(spark: SparkSession, text: Column, tokenizer: str | None = None)
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, encoded = _codec(content.value)[1], []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            encoded += encoder.encode(texts[at:at + TEXTS_AT_ONCE].to_pylist())
-        return id_lists(encoded)
+        return _codec(content.value)[1].id_lists(texts)
 
     return encode(text)
 

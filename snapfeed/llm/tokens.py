@@ -12,10 +12,12 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +25,10 @@ from pyspark.sql import types as T
 # A space with white space on both sides is the one place where a cut before
 # the space would change how a run of white space is split.
 BLANK_RUN = re.compile(r"\s \s")
+BLANK = r"[\pZ\x09-\x0D\x1C-\x1F\x{85}]"
+BLANK_RUN_RE2 = f"{BLANK} {BLANK}"  # the same for Arrow, whose \s is ASCII only
 CACHE_SIZE = 1_000_000  # pieces remembered
-TEXTS_AT_ONCE = 200
+BYTES_AT_ONCE = 4 << 20  # of text cut into pieces together
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -72,36 +76,81 @@ class PieceEncoder:
         self.cache_size = cache_size
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, pieces: set[str]) -> None:
-        new = pieces.difference(self.known)
+    def _learn(self, pieces: list[str]) -> None:
+        new = [x for x in pieces if x not in self.known]
         if len(self.known) + len(new) > self.cache_size:
             self.known = {}
             new = pieces
         odd = [x for x in new if not x or x[0].isspace() or " " in x]
-        new = list(new.difference(odd))
-        for piece, ids in zip(odd, self.encode_all([" " + x for x in odd]), strict=True):
-            self.known[piece] = as_bytes(ids)
+        if odd:
+            new = list(set(new).difference(odd))
+            self.known.update(zip(odd, map(as_bytes, self.encode_all([" " + x for x in odd])), strict=True))
         if new:
             ids = np.array(next(iter(self.encode_all([" " + " ".join(new)]))), np.uint32)
             begins = (np.flatnonzero(self.starts[ids]) * 4).tolist()
             raw = ids.tobytes()
             self.known.update(zip(new, map(raw.__getitem__, map(slice, begins, [*begins[1:], len(raw)])), strict=True))
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+    def _pieces(self, texts: pa.Array) -> pa.ListArray:
+        """The pieces of each text, of which there is one at least."""
+        whole = np.full(len(texts), not self.cut)
+        for s in self.special:
+            whole |= pc.match_substring(texts, s).to_numpy(zero_copy_only=False)
+        odd = whole | pc.match_substring_regex(texts, BLANK_RUN_RE2).to_numpy(zero_copy_only=False)
+        plain = pc.split_pattern(texts.filter(pa.array(~odd)), " ")
+        if not odd.any():
+            return plain
+        cuts = [[t] if w else cut_at_spaces(t) for t, w in zip(texts.filter(pa.array(odd)).to_pylist(), whole[odd], strict=True)]
+        order = np.empty(len(texts), np.int64)
+        order[np.concatenate([np.flatnonzero(~odd), np.flatnonzero(odd)])] = np.arange(len(texts))
+        return pa.concat_arrays([plain, pa.array(cuts, plain.type)]).take(pa.array(order))
+
+    def _encode_part(self, texts: pa.Array) -> tuple[bytes, np.ndarray]:
+        lists = self._pieces(texts)
+        pieces, ends = lists.flatten(), np.cumsum([0, *pc.list_value_length(lists).to_numpy()])
+        later = np.ones(len(pieces), bool)
+        later[ends[:-1]] = False  # a text's first piece has no space before it
+        found = pieces.filter(pa.array(later)).dictionary_encode()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        firsts = map(as_bytes, self.encode_all(pieces.take(pa.array(ends[:-1])).to_pylist()))
+        ids = pa.array([*map(self.known.__getitem__, distinct), *firsts], pa.large_binary())
+        at = np.empty(len(pieces), np.int64)
+        at[later] = found.indices.to_numpy()
+        at[ends[:-1]] = len(distinct) + np.arange(len(texts))
+        joined = ids.take(pa.array(at))
+        _, places, raw = joined.buffers()
+        return raw, np.frombuffer(places, np.int64)[ends]
+
+    def encode_parts(self, texts: pa.Array) -> Iterator[tuple[pa.Buffer, np.ndarray]]:
+        """The ids of a few texts at a time, one after another as unsigned 32-bit integers.
+
+        With them comes the byte at which each text's ids begin, and the end of
+        the last. A null text counts as empty.
+        """
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        ends, first = np.cumsum([0, *pc.binary_length(texts).to_numpy()]), 0
+        while first < len(texts):
+            after = max(first + 1, int(np.searchsorted(ends, ends[first] + BYTES_AT_ONCE, "right")) - 1)
+            yield self._encode_part(texts[first:after])
+            first = after
+
+    def encode(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         """The ids of each text as unsigned 32-bit integers; null counts as empty."""
+        if isinstance(texts, list):
+            texts = pa.array(texts, pa.large_string())
         out: list[bytes] = []
-        for at in range(0, len(texts), TEXTS_AT_ONCE):
-            part = [t or "" for t in texts[at:at + TEXTS_AT_ONCE]]
-            whole = [not self.cut or any(s in t for s in self.special) for t in part]
-            cuts = [[t] if w else cut_at_spaces(t) for t, w in zip(part, whole, strict=True)]
-            first = self.encode_all([c[0] for c in cuts])
-            rest = [c[1:] for c in cuts]
-            self._learn(set().union(*rest))
-            known = self.known.__getitem__
-            out += [as_bytes(ids) + b"".join(map(known, c))
-                    for ids, c in zip(first, rest, strict=True)]
+        for ids, at in self.encode_parts(texts):
+            raw = ids.to_pybytes()
+            out += [raw[a:b] for a, b in pairwise(at.tolist())]
         return out
 
+    def id_lists(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text as Arrow lists of 32-bit integers."""
+        parts = [pa.ListArray.from_arrays(pa.array(at // 4, pa.int32()), pa.Array.from_buffers(pa.int32(), at[-1] // 4, [None, ids]))
+                 for ids, at in self.encode_parts(texts)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
 
 _encoders: dict[int, PieceEncoder] = {}
 
@@ -128,21 +177,12 @@ def library_encoder(content: str, cache_size: int = CACHE_SIZE) -> PieceEncoder:
     return _encoders[hash(content)]
 
 
-def id_lists(encoded: list[bytes]) -> pa.ListArray:
-    """Arrow lists of 32-bit ids over one shared buffer."""
-    ends = [0]
-    for ids in encoded:
-        ends.append(ends[-1] + len(ids) // 4)
-    values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(encoded))])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-
-
 def token_ids(spark: SparkSession, text: Column, tokenizer: str | None = None) -> Column:
     """An array<int> column with the ids of each whole text."""
     content = spark.sparkContext.broadcast(tokenizer_json(tokenizer))
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        return id_lists(library_encoder(content.value).encode(texts.to_pylist()))
+        return library_encoder(content.value).id_lists(texts)
 
     return encode(text)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from snapfeed.llm import bpe, packing, token_files
+from snapfeed.llm import bpe, packing, token_files, tokens
 from snapfeed.llm.tokens import library_encoder, tokenizer_json
 
 PARTS = [" ", "  ", "\n", "\t", "'s", "a", "bc", "é", "12", "!", "漢字", "\x85", "\x1c", "<|endoftext|>", "x" * 90]
@@ -42,6 +42,20 @@ def test_pieces_give_the_ids_of_whole_texts(library, odd_texts, encoder):
     assert [np.frombuffer(x, "<u4").tolist() for x in got] == [ids_of(library, t) for t in odd_texts]
 
 
+@pytest.mark.parametrize("encoder", [library_encoder, lambda c: bpe._codec(c)[1]])
+def test_arrow_columns_are_encoded_in_parts(library, odd_texts, encoder, monkeypatch):
+    monkeypatch.setattr(tokens, "BYTES_AT_ONCE", 2000)
+    texts = [*odd_texts[:400], None, odd_texts[-2], None]
+    found = encoder(tokenizer_json()).id_lists(pa.array(["before", *texts])[1:])
+    assert found.to_pylist() == [ids_of(library, t) for t in texts]
+
+
+def test_words_are_merged_to_unsigned_integers(library):
+    words = ["a", "words", " together", "x" * 64, "longer" * 50]
+    found = bpe.SegmentTreeBPE(tokenizer_json()).merge([w.encode() for w in words])
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [ids_of(library, w) for w in words]
+
+
 def test_bpe_columns_round_trip(spark, library, odd_texts):
     df = rows(spark, [*odd_texts[:200], None])
     ids = df.select("text", bpe.encode_text(spark, F.col("text")).alias("out"))
