@@ -57,7 +57,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         parts = (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE))
         for batch in parts:
             rows, start, ids, total = [], [], [], []
-            for i, encoded in enumerate(encoder.encode(batch.column(1).to_pylist())):
+            for i, encoded in enumerate(encoder.encode(batch.column(1))):
                 encoded += end
                 at = 0
                 for size in piece_lengths(len(encoded) // 4, longest):

@@ -104,7 +104,7 @@ def write_token_files(docs: DataFrame, folder: str, id_col: str = "doc_id", text
                 index_out = files.open_output_stream(at)
                 index = pa.ipc.new_file(index_out, schema)
             sizes = []
-            for ids in encoder.encode(batch.column(1).to_pylist()):
+            for ids in encoder.encode(batch.column(1)):
                 writer.add(np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id)))
                 sizes.append(len(ids) // 4 + 1)
             index.write_batch(pa.record_batch([batch.column(0), pa.array(sizes, pa.int64())], schema=schema))
